@@ -135,7 +135,7 @@ def category_summary(product_perf: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("product_count"),
             F.sum("conversions").cast("bigint").alias("total_conversions"),
             F.sum(revenue).cast(DoubleType()).alias("total_revenue"),
-            F.try_divide(F.sum(revenue), F.count(revenue)).cast(DoubleType())
+            F.try_divide(F.sum(revenue).cast(DoubleType()), F.count(revenue).cast(DoubleType()))
             .alias("avg_revenue_per_product"),
             latest_load(),
         )
