@@ -46,7 +46,9 @@ def staged(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, "warehouse"))
+    """A warehouse of its own: fresh folder, catalog databases named after it."""
+    root = new_run_dir(spark, "warehouse")
+    return Warehouse(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
 
 
 class _Inputs:
@@ -315,7 +317,7 @@ def land_batches(spark, folder):
 def materialize_result(spark, folder):
     """Publish the daily campaign report as a table of ``marts_marketing``."""
     i = _Inputs(spark, folder)
-    wh = fresh_warehouse(spark)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     return materialize(wh, campaign.campaign_insights(i.perf, i.campaigns), "campaign_insights",
                        kind="table", namespace=MARTS_MARKETING)
 

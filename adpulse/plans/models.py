@@ -55,19 +55,24 @@ def staged(warehouse: Warehouse, dataset: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
-def build_staging(warehouse: Warehouse) -> None:
-    """Store the current version of every key of the five datasets."""
-    for dataset in DATASETS:
+def build_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
+    """Store the current version of every key of the datasets."""
+    for dataset in datasets:
         warehouse.replace(stage(read_raw(warehouse, dataset), dataset), STAGING,
                           staged_name(dataset))
 
 
-def merge_staging(warehouse: Warehouse) -> None:
-    """Merge raw rows loaded after each staged table's newest load into it."""
-    for dataset in DATASETS:
-        stored = warehouse.read_if_exists(STAGING, staged_name(dataset))
-        merged = merge_increment(stored, read_raw(warehouse, dataset), dataset)
-        warehouse.replace(merged, STAGING, staged_name(dataset), reads_target=True)
+def merge_staged(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFrame:
+    """Merge raw rows loaded after the staged table's newest load into it."""
+    stored = warehouse.read_if_exists(STAGING, staged_name(dataset))
+    merged = merge_increment(stored, raw, dataset)
+    return warehouse.replace(merged, STAGING, staged_name(dataset), reads_target=True)
+
+
+def merge_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
+    """Merge every dataset's new raw rows into its staged table."""
+    for dataset in datasets:
+        merge_staged(warehouse, read_raw(warehouse, dataset), dataset)
 
 
 # ---------------------------------------------------------------- the fact
