@@ -53,7 +53,15 @@ class Warehouse:
         return self.spark.catalog.tableExists(table, self.database(namespace))
 
     def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(namespace, table))
+        """The table as stored now.
+
+        Writes made from another session (a streaming micro-batch runs in a
+        session of its own) do not reach this session's cached file listing,
+        so the listing is refreshed first.
+        """
+        name = self.name(namespace, table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def read_if_exists(self, namespace: str, table: str) -> DataFrame | None:
         return self.read(namespace, table) if self.exists(namespace, table) else None
