@@ -50,7 +50,7 @@ class Warehouse:
         return f"{_quote(self.database(namespace))}.{_quote(table)}"
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(namespace))
+        return self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
 
     def read(self, namespace: str, table: str) -> DataFrame:
         """The table as stored now.
