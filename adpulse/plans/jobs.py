@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import campaign, products, quality, timeseries
 from adpulse.operators.staging import all_key_violations, stage
 from adpulse.plans import models
+from adpulse.plans.staged_store import store_staged
 from adpulse.schemas import DATASETS, LOAD_MARKER_SCHEMA
 from adpulse.sources.catalog import (
     MARTS_MARKETING,
     MARTS_PRODUCT,
     RAW,
-    STAGING,
     WAREHOUSE,
     Warehouse,
     materialize,
@@ -82,8 +82,7 @@ class _Inputs:
 # ------------------------------------------------------------ staging
 
 def _stage_and_store(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
-    return wh.replace(staged(spark, folder, dataset), STAGING, models.staged_name(dataset))
+    return store_staged(fresh_warehouse(spark), staged(spark, folder, dataset), dataset)
 
 
 def stg_users(spark, folder):

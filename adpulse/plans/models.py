@@ -11,16 +11,15 @@ first failure stops the run; what was already published stays as it was.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from adpulse.functions.metrics import event_date
 from adpulse.operators import campaign, products, timeseries
-from adpulse.operators.staging import merge_increment, stage
-from adpulse.schemas import DATASETS, LOADED_AT, key_of
+from adpulse.operators.staging import max_loaded_at, stage
+from adpulse.plans import staged_store as store
+from adpulse.plans.staged_store import staged_name
+from adpulse.schemas import DATASETS, LOADED_AT, raw_schema
 from adpulse.sources.catalog import (
     MARTS_MARKETING,
     MARTS_PRODUCT,
@@ -33,8 +32,6 @@ from adpulse.sources.loader import create_raw_tables, load_raw, read_raw
 
 FACT = "campaign_daily_performance"
 CAMPAIGN_PLATFORM = "campaign_platform"
-FACT_STATE = "_fact_state"
-FACT_STATE_SCHEMA = StructType([StructField("processed_through", TimestampNTZType(), True)])
 
 VIEWS = ("channel_performance", "platform_performance", "daily_metrics", "product_performance")
 MARKETING_MARTS = ("campaign_insights", "campaign_summary", "channel_metrics",
@@ -45,28 +42,31 @@ RESULT_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("row_count", LongType(), False)])
 
 
-def staged_name(dataset: str) -> str:
-    return f"stg_{dataset}"
-
-
 def staged(warehouse: Warehouse, dataset: str) -> DataFrame:
-    return warehouse.read(STAGING, staged_name(dataset))
+    return store.read_staged(warehouse, dataset)
 
 
 # ---------------------------------------------------------------- staging
 
 def build_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
-    """Store the current version of every key of the datasets."""
+    """Store the current version of every key of the datasets, in full."""
     for dataset in datasets:
-        warehouse.replace(stage(read_raw(warehouse, dataset), dataset), STAGING,
-                          staged_name(dataset))
+        store.store_staged(warehouse, stage(read_raw(warehouse, dataset), dataset), dataset)
 
 
 def merge_staged(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFrame:
-    """Merge raw rows loaded after the staged table's newest load into it."""
-    stored = warehouse.read_if_exists(STAGING, staged_name(dataset))
-    merged = merge_increment(stored, raw, dataset)
-    return warehouse.replace(merged, STAGING, staged_name(dataset), reads_target=True)
+    """Merge raw rows loaded after the staged table's newest load into it.
+
+    The increment is found with a literal filter on ``_loaded_at``, which
+    reaches the Parquet scan of the raw log.  An absent or empty staged table
+    takes every raw row.
+    """
+    stored = (staged(warehouse, dataset)
+              if warehouse.exists(STAGING, store.staged_name(dataset)) else None)
+    watermark = max_loaded_at(stored)
+    increment = raw if watermark is None else raw.filter(F.col(LOADED_AT) > F.lit(watermark))
+    store.merge_latest(warehouse, increment, dataset)
+    return staged(warehouse, dataset)
 
 
 def merge_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
@@ -81,94 +81,54 @@ def _fact_from(events: DataFrame, conversions: DataFrame) -> DataFrame:
     return campaign.campaign_daily_performance(events, conversions).select(*campaign.FACT_COLUMNS)
 
 
-def _raw_high_water(warehouse: Warehouse):
-    row = (read_raw(warehouse, "ad_events").select(LOADED_AT)
-           .unionByName(read_raw(warehouse, "conversions").select(LOADED_AT))
-           .agg(F.max(LOADED_AT)).first())
-    return row[0]
-
-
-def _processed_through(warehouse: Warehouse):
-    if not warehouse.exists(WAREHOUSE, FACT_STATE):
-        return None
-    row = warehouse.read(WAREHOUSE, FACT_STATE).agg(F.max("processed_through")).first()
-    return row[0]
-
-
-def _record_processed(warehouse: Warehouse, through) -> None:
-    state = warehouse.spark.createDataFrame([(through,)], FACT_STATE_SCHEMA)
-    warehouse.replace(state, WAREHOUSE, FACT_STATE)
-
-
 def build_fact(warehouse: Warehouse) -> DataFrame:
     """Store the campaign-day fact from the staged tables, partitioned by date."""
-    through = _raw_high_water(warehouse)
     fact = warehouse.replace(
         _fact_from(staged(warehouse, "ad_events"), staged(warehouse, "conversions")),
         WAREHOUSE, FACT, partition_by=["date"])
-    _record_processed(warehouse, through)
+    store.clear_pending(warehouse)
     return fact
 
 
-def touched_dates(raw: DataFrame, key: str, after) -> DataFrame:
-    """Dates of every version of the keys that got a version loaded after ``after``.
-
-    Old versions count too, so a correction that moves a row to another date
-    touches both dates.
-    """
-    keys = raw.filter(F.col(LOADED_AT) > F.lit(after)).select(key).distinct()
-    return (raw.select(key, "timestamp").join(keys, on=key, how="left_semi")
-            .select(event_date("timestamp").alias("date")).distinct())
-
-
 def refresh_fact(warehouse: Warehouse, mode: str = "changed_dates") -> DataFrame:
     """Bring the stored fact up to date with the staged tables.
 
-    ``changed_dates`` recomputes every date touched by raw rows loaded after
-    the last processed load and removes dates left without rows, so the fact
-    always equals a full rebuild.  ``new_dates`` only appends dates after the
-    fact's greatest date; earlier dates keep their old figures.
+    ``changed_dates`` recomputes every date that staging merges recorded as
+    touched since the last refresh (old dates of moved rows included) and
+    removes dates left without rows, so the fact always equals a full
+    rebuild.  ``new_dates`` only appends dates after the fact's greatest date;
+    earlier dates keep their old figures.
     """
     if not warehouse.exists(WAREHOUSE, FACT):
         return build_fact(warehouse)
     if mode == "new_dates":
-        return _append_new_dates(warehouse)
-    if mode != "changed_dates":
+        fact = _append_new_dates(warehouse)
+    elif mode == "changed_dates":
+        dates = store.pending_dates(warehouse)
+        if dates:
+            replace_fact_dates(warehouse, dates)
+        fact = warehouse.read(WAREHOUSE, FACT)
+    else:
         raise ValueError(f"unknown refresh mode {mode!r}")
-    after = _processed_through(warehouse)
-    if after is None:
-        return build_fact(warehouse)
-    through = _raw_high_water(warehouse)
-    dates_df = (touched_dates(read_raw(warehouse, "ad_events"), key_of("ad_events"), after)
-                .unionByName(touched_dates(read_raw(warehouse, "conversions"),
-                                           key_of("conversions"), after))
-                .distinct())
-    # One value per calendar day at most: a small, bounded list.
-    dates = sorted(r["date"] for r in dates_df.collect())
-    if dates:
-        replace_fact_dates(warehouse, dates)
-    _record_processed(warehouse, through)
-    return warehouse.read(WAREHOUSE, FACT)
+    store.clear_pending(warehouse)
+    return fact
+
+
+def _staged_on(warehouse: Warehouse, dataset: str, dates: list) -> DataFrame:
+    """Staged rows of the given event dates, read by partition pruning."""
+    return (warehouse.read(STAGING, store.staged_name(dataset))
+            .filter(store.date_filter(store.PART, dates))
+            .select(*raw_schema(dataset).fieldNames()))
 
 
 def replace_fact_dates(warehouse: Warehouse, dates: list) -> None:
     """Recompute the given dates of the fact from staging and swap them in."""
-    real = [d for d in dates if d is not None]
-    in_dates = event_date("timestamp").isin(real)
-    fresh = _fact_from(staged(warehouse, "ad_events").filter(in_dates),
-                       staged(warehouse, "conversions").filter(in_dates))
-    if None in dates:
-        fresh = fresh.unionByName(_fact_from(
-            staged(warehouse, "ad_events").filter(F.col("timestamp").isNull()),
-            staged(warehouse, "conversions").filter(F.lit(False))))
-    fresh = fresh.checkpoint(eager=True)
+    fresh = _fact_from(_staged_on(warehouse, "ad_events", dates),
+                       _staged_on(warehouse, "conversions", dates)).checkpoint(eager=True)
+    # One value per calendar day at most: a small, bounded list.
     present = {r["date"] for r in fresh.select("date").distinct().collect()}
     warehouse.replace_partitions(fresh, WAREHOUSE, FACT, partition_by=["date"])
-    emptied = [d for d in dates if d not in present]
-    warehouse.drop_partitions(WAREHOUSE, FACT, "date",
-                              [d.isoformat() for d in emptied if isinstance(d, dt.date)])
-    if None in dates and None not in present:
-        warehouse.drop_partitions(WAREHOUSE, FACT, "date", ["__HIVE_DEFAULT_PARTITION__"])
+    warehouse.drop_partitions(WAREHOUSE, FACT, "date", [d for d in dates if d not in present])
 
 
 def _append_new_dates(warehouse: Warehouse) -> DataFrame:

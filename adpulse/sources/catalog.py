@@ -73,8 +73,9 @@ class Warehouse:
             df = df.checkpoint(eager=True)
         columns = df.columns
         if partition_by:
-            # One task per partition value keeps one file per partition.
-            df = df.repartition(*partition_by)
+            # Few files per partition value; adaptive execution splits a
+            # partition value that holds too many rows over several tasks.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -110,14 +111,17 @@ class Warehouse:
         name = self.name(namespace, table)
         columns = self.spark.table(name).columns
         with self._dynamic_overwrite():
-            df.repartition(*partition_by).select(*columns).write.insertInto(name, overwrite=True)
+            (df.hint("rebalance", *partition_by).select(*columns)
+             .write.insertInto(name, overwrite=True))
 
     def drop_partitions(self, namespace: str, table: str, column: str, values) -> None:
         """Remove whole partitions, for keys that no longer hold any row."""
-        values = [v for v in values if v is not None]
+        values = list(values)
         if not values or not self.exists(namespace, table):
             return
-        specs = ", ".join(f"PARTITION ({_quote(column)} = '{v}')" for v in values)
+        specs = ", ".join(
+            f"PARTITION ({_quote(column)} = {'NULL' if v is None else repr(str(v))})"
+            for v in values)
         self.spark.sql(f"ALTER TABLE {self.name(namespace, table)} DROP IF EXISTS {specs}")
 
     def publish_view(self, df: DataFrame, view: str) -> DataFrame:

@@ -20,8 +20,8 @@ from adpulse.sources.catalog import RAW, STAGING, Warehouse
 from adpulse.sources.datasets import BATCH_COL, batch_time_of
 from adpulse.sources.loader import LOAD_LOG, LOAD_LOG_SCHEMA, create_raw_tables
 from adpulse.session import join_path
-from adpulse.streaming.staging_stream import DEFAULT_BUCKETS, _run, apply_batch, staged_table
-from adpulse.plans.models import staged_name
+from adpulse.plans.staged_store import staged_name
+from adpulse.streaming.staging_stream import _run, apply_batch, staged_table
 
 COUNTS_SCHEMA = StructType([StructField("dataset", StringType(), False),
                             StructField("raw_rows", LongType(), False),
@@ -39,7 +39,7 @@ def _new_batches(warehouse: Warehouse, dataset: str, batch: DataFrame) -> DataFr
 
 def ingest_dataset(spark: SparkSession, landing: str, dataset: str, warehouse: Warehouse,
                    checkpoint: str, *, max_files_per_trigger: int | None = None,
-                   buckets: int = DEFAULT_BUCKETS, timeout_s: float | None = None) -> None:
+                   timeout_s: float | None = None) -> None:
     """Stream one dataset's landed files into its raw and staged tables."""
     schema = business_schema(dataset).add(BATCH_COL, StringType())
     reader = spark.readStream.schema(schema)
@@ -57,7 +57,7 @@ def ingest_dataset(spark: SparkSession, landing: str, dataset: str, warehouse: W
         warehouse.append(rows.select(*raw_schema(dataset).fieldNames()), RAW, dataset)
         log = spark.createDataFrame([(dataset, b) for b in ids], LOAD_LOG_SCHEMA)
         warehouse.append(log, RAW, LOAD_LOG)
-        apply_batch(warehouse, rows, dataset, buckets)
+        apply_batch(warehouse, rows, dataset)
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)

@@ -7,10 +7,9 @@ replaces a newer one and replaying a micro-batch changes nothing.  The file
 source's checkpoint records the files already processed, so a restart
 re-reads nothing.
 
-The staged tables of a stream are partitioned by a hash bucket of the key.
-A micro-batch rewrites only the buckets its keys fall in (dynamic partition
-overwrite); the fact is partitioned by date and a micro-batch recomputes only
-the dates its rows touch, old dates of moved rows included.
+Staged ad events and conversions are partitioned by event date, so a
+micro-batch rewrites only the dates its rows touch (old dates of moved rows
+included), and the fact, partitioned by date too, recomputes only those.
 """
 
 from __future__ import annotations
@@ -18,56 +17,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.metrics import event_date
-from adpulse.operators.staging import stage
 from adpulse.plans import models
-from adpulse.schemas import key_of, raw_schema
-from adpulse.sources.catalog import STAGING, Warehouse
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
+from adpulse.plans import staged_store as store
+from adpulse.schemas import raw_schema
+from adpulse.sources.catalog import Warehouse
 
 def staged_table(warehouse: Warehouse, dataset: str) -> DataFrame:
-    """The staged table kept by a stream, without its bucket column."""
-    return warehouse.read(STAGING, models.staged_name(dataset)).select(
-        *raw_schema(dataset).fieldNames())
+    """The staged table kept by a stream, with the dataset's columns."""
+    return store.read_staged(warehouse, dataset)
 
 
-def apply_batch(warehouse: Warehouse, batch: DataFrame, dataset: str,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge one micro-batch into a staged table; return the replaced versions' keys and dates.
+def apply_batch(warehouse: Warehouse, batch: DataFrame, dataset: str) -> list:
+    """Merge one micro-batch into a staged table; return the event dates it touched.
 
-    The returned frame lists, for every key of the batch, the date of its
-    stored version before the merge (NULL when new).  It is computed before
-    the stored table changes.
+    A stored version that sorts after the incoming one is kept, so the
+    arrival order of versions does not matter and a replay changes nothing.
     """
-    key = key_of(dataset)
-    name = models.staged_name(dataset)
-    columns = raw_schema(dataset).fieldNames()
-    latest = stage(batch.select(*columns), dataset).withColumn(BUCKET, bucket_of(key, buckets))
-    latest = latest.checkpoint(eager=True)
-    if not warehouse.exists(STAGING, name):
-        warehouse.replace(latest, STAGING, name, partition_by=[BUCKET])
-        return latest.select(key, F.lit(None).cast("date").alias("old_date"))
-    stored = warehouse.read(STAGING, name)
-    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-    in_buckets = stored.filter(F.col(BUCKET).isin(touched))
-    if "timestamp" in columns:
-        previous = (in_buckets.join(latest.select(key), on=key, how="left_semi")
-                    .select(key, event_date("timestamp").alias("old_date")))
-    else:
-        previous = latest.select(key, F.lit(None).cast("date").alias("old_date")).filter(
-            F.lit(False))
-    previous = previous.checkpoint(eager=True)
-    merged = stage(in_buckets.select(*columns).unionByName(latest.select(*columns)), dataset)
-    merged = merged.withColumn(BUCKET, bucket_of(key, buckets))
-    warehouse.replace_partitions(merged, STAGING, name, partition_by=[BUCKET], reads_target=True)
-    return previous
+    return store.merge_latest(warehouse, batch.checkpoint(eager=True), dataset,
+                              keep_newer_stored=True)
 
 
 def _run(query, timeout_s: float | None) -> None:
@@ -78,7 +45,7 @@ def _run(query, timeout_s: float | None) -> None:
 
 def stage_stream(spark: SparkSession, source: str, dataset: str, warehouse: Warehouse,
                  checkpoint: str, *, max_files_per_trigger: int | None = None,
-                 buckets: int = DEFAULT_BUCKETS, timeout_s: float | None = None) -> DataFrame:
+                 timeout_s: float | None = None) -> DataFrame:
     """Process every file under ``source`` not yet in the checkpoint; return the staged table."""
     reader = spark.readStream.schema(raw_schema(dataset))
     if max_files_per_trigger:
@@ -86,7 +53,7 @@ def stage_stream(spark: SparkSession, source: str, dataset: str, warehouse: Ware
     stream = reader.parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(warehouse, batch, dataset, buckets)
+        apply_batch(warehouse, batch, dataset)
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
@@ -97,12 +64,15 @@ def stage_stream(spark: SparkSession, source: str, dataset: str, warehouse: Ware
 
 def fact_stream(spark: SparkSession, events_source: str, conversions_source: str,
                 warehouse: Warehouse, checkpoint: str, *,
-                max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS,
+                max_files_per_trigger: int | None = None,
                 timeout_s: float | None = None) -> DataFrame:
     """Keep staged ad events, staged conversions and the fact current from two file streams.
 
     Both streams are read as one union, so a single micro-batch handler owns
-    every write and the fact is never updated by two handlers at once.
+    every write and the fact is never updated by two handlers at once.  Each
+    micro-batch merges into staging, which records the dates it touched, and
+    the fact then recomputes exactly those dates.  No watermark drops late
+    rows.
     """
     def read(source: str, dataset: str) -> DataFrame:
         reader = spark.readStream.schema(raw_schema(dataset))
@@ -115,45 +85,14 @@ def fact_stream(spark: SparkSession, events_source: str, conversions_source: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        dates = []
         for dataset in ("ad_events", "conversions"):
             rows = (batch.filter(F.col("_dataset") == dataset)
                     .select(*raw_schema(dataset).fieldNames()))
-            previous = apply_batch(warehouse, rows, dataset, buckets)
-            touched = (rows.select(event_date("timestamp").alias("d"))
-                       .unionByName(previous.select(F.col("old_date").alias("d")))
-                       .distinct())
-            # One value per calendar day at most: a small, bounded list.
-            dates += [r["d"] for r in touched.collect()]
-        if not warehouse.exists(STAGING, models.staged_name("ad_events")):
-            return
-        _ensure_staged(warehouse)
-        _refresh_dates(warehouse, sorted(set(dates), key=lambda d: (d is None, d)))
+            apply_batch(warehouse, rows, dataset)
+        models.refresh_fact(warehouse, mode="changed_dates")
 
     query = (union.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query, timeout_s)
     return warehouse.read(models.WAREHOUSE, models.FACT).select(*models.campaign.FACT_COLUMNS)
-
-
-def _ensure_staged(warehouse: Warehouse) -> None:
-    """Create an empty staged table for a dataset that has not arrived yet."""
-    for dataset in ("ad_events", "conversions"):
-        if not warehouse.exists(STAGING, models.staged_name(dataset)):
-            empty = warehouse.spark.createDataFrame([], raw_schema(dataset)).withColumn(
-                BUCKET, F.lit(0))
-            warehouse.replace(empty, STAGING, models.staged_name(dataset), partition_by=[BUCKET])
-
-
-def _refresh_dates(warehouse: Warehouse, dates: list) -> None:
-    if not dates:
-        return
-    if not warehouse.exists(models.WAREHOUSE, models.FACT):
-        events = staged_table(warehouse, "ad_events")
-        conversions = staged_table(warehouse, "conversions")
-        warehouse.replace(models.campaign.campaign_daily_performance(events, conversions)
-                          .select(*models.campaign.FACT_COLUMNS),
-                          models.WAREHOUSE, models.FACT, partition_by=["date"])
-        return
-    models.replace_fact_dates(warehouse, dates)
