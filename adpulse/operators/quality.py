@@ -131,3 +131,47 @@ def duplicate_loads(raws: dict[str, DataFrame]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def campaign_flight_activity(campaigns: DataFrame, events: DataFrame,
+                             conversions: DataFrame) -> DataFrame:
+    """Activity of each staged campaign inside and outside its flight dates.
+
+    The flight runs from ``start_date`` to ``end_date`` inclusive; a NULL bound
+    is open.  Events and conversions are first reduced to one row per campaign
+    and day, so the comparison with the dates runs on small rows.  Rows
+    without a date count nowhere; an idle campaign gets zeros.
+    """
+    ev = (events.groupBy("campaign_id", event_date("timestamp").alias("date"))
+          .agg(F.count(F.lit(1)).alias("_events"),
+               F.lit(0).cast("bigint").alias("_conversions"),
+               F.lit(None).cast(MONEY_TYPE).alias("_revenue")))
+    cv = (conversions.groupBy("campaign_id", event_date("timestamp").alias("date"))
+          .agg(F.lit(0).cast("bigint").alias("_events"),
+               F.count(F.lit(1)).alias("_conversions"),
+               F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("_revenue")))
+    days = ev.unionByName(cv).filter(F.col("date").isNotNull())
+    dims = campaigns.select("campaign_id", "name", "start_date", "end_date")
+    before = F.col("start_date").isNotNull() & (F.col("date") < F.col("start_date"))
+    after = (F.col("end_date").isNotNull() & (F.col("date") > F.col("end_date"))
+             & ~F.coalesce(before, F.lit(False)))
+    inside = ~F.coalesce(before, F.lit(False)) & ~F.coalesce(after, F.lit(False))
+    zero = F.lit(0).cast("bigint")
+
+    def total(cond, column):
+        return F.coalesce(F.sum(F.when(cond, F.col(column))), zero)
+
+    per_campaign = days.join(dims, on="campaign_id", how="inner").groupBy("campaign_id").agg(
+        total(inside, "_events").cast("bigint").alias("events_in_flight"),
+        total(before, "_events").cast("bigint").alias("events_before_start"),
+        total(after, "_events").cast("bigint").alias("events_after_end"),
+        total(inside, "_conversions").cast("bigint").alias("conversions_in_flight"),
+        total(~inside, "_conversions").cast("bigint").alias("conversions_outside_flight"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_revenue"))), F.lit(0).cast(MONEY_TYPE))
+        .cast("double").alias("revenue_outside_flight"),
+    )
+    counts = [c for c in per_campaign.columns if c != "campaign_id"]
+    return dims.join(per_campaign, on="campaign_id", how="left").select(
+        "campaign_id", "name", "start_date", "end_date",
+        *[F.coalesce(F.col(c), F.lit(0).cast("double" if c.startswith("revenue") else "bigint"))
+          .alias(c) for c in counts])

@@ -11,8 +11,9 @@ warehouse under the cluster's shared folder and return it read back by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adpulse.operators import campaign, products, quality, timeseries
+from adpulse.operators import campaign, customers, products, quality, timeseries
 from adpulse.operators.staging import all_key_violations, stage
 from adpulse.plans import models
 from adpulse.plans.staged_store import store_staged
@@ -199,8 +200,9 @@ def moving_averages(spark, folder):
 
 
 def time_series(spark, folder):
-    return fresh_warehouse(spark).replace(timeseries.time_series(_Inputs(spark, folder).perf),
-                                          MARTS_MARKETING, "time_series")
+    stored = fresh_warehouse(spark).replace(timeseries.time_series(_Inputs(spark, folder).perf),
+                                            MARTS_MARKETING, "time_series")
+    return stored.orderBy(F.col("date").asc_nulls_last())
 
 
 # ------------------------------------------------------------ products
@@ -226,9 +228,10 @@ def product_platform_sales(spark, folder):
 
 def product_sales(spark, folder):
     i = _Inputs(spark, folder)
-    return fresh_warehouse(spark).replace(
+    stored = fresh_warehouse(spark).replace(
         products.product_sales(i.products, i.conversions, i.with_platform),
         MARTS_PRODUCT, "product_sales")
+    return stored.orderBy(F.col("total_revenue").desc_nulls_last())
 
 
 def category_summary(spark, folder):
@@ -251,9 +254,10 @@ def top_products(spark, folder):
 
 def category_performance(spark, folder):
     i = _Inputs(spark, folder)
-    return fresh_warehouse(spark).replace(
+    stored = fresh_warehouse(spark).replace(
         products.category_performance(i.products, i.conversions, i.campaigns),
         MARTS_PRODUCT, "category_performance")
+    return stored.orderBy(F.col("total_revenue").desc_nulls_last())
 
 
 # ------------------------------------------------------------ data quality
@@ -278,6 +282,18 @@ def late_arrivals(spark, folder):
     return quality.late_arrivals(i.ad_events, i.conversions)
 
 
+def campaign_flight_activity(spark, folder):
+    """Ad activity inside and outside each campaign's flight dates."""
+    i = _Inputs(spark, folder)
+    return quality.campaign_flight_activity(i.campaigns, i.ad_events, i.conversions)
+
+
+def segment_sales(spark, folder):
+    """Customers, buyers, conversions and revenue per customer segment."""
+    i = _Inputs(spark, folder)
+    return customers.segment_sales(i.users, i.conversions)
+
+
 def duplicate_loads(spark, folder):
     return quality.duplicate_loads({d: raw(spark, folder, d) for d in DATASETS})
 

@@ -205,7 +205,7 @@ FROM campaign_platform c LEFT JOIN (
 ) t ON c.campaign_id = t.campaign_id
 """)
 
-CHANNEL_MONTHLY = _q(f"""
+_CHANNEL_MONTHLY_BODY = (f"""
 SELECT channel, month, monthly_impressions, monthly_clicks, monthly_conversions, monthly_revenue,
        {_ratio('monthly_clicks', 'monthly_impressions')} AS monthly_ctr,
        {_ratio('monthly_conversions', 'monthly_clicks')} AS monthly_conversion_rate,
@@ -214,8 +214,9 @@ SELECT channel, month, monthly_impressions, monthly_clicks, monthly_conversions,
 FROM (SELECT channel, CAST(date_trunc('month', date) AS DATE) AS month, {_totals('monthly_')},
              max(_loaded_at) AS _loaded_at FROM matched GROUP BY 1, 2)
 """)
+CHANNEL_MONTHLY = _q(_CHANNEL_MONTHLY_BODY)
 
-PLATFORM_MONTHLY = _q(f"""
+_PLATFORM_MONTHLY_BODY = (f"""
 SELECT platform, month, monthly_impressions, monthly_clicks, monthly_conversions, monthly_revenue,
        {_ratio('monthly_clicks', 'monthly_impressions')} AS monthly_ctr,
        {_ratio('monthly_conversions', 'monthly_clicks')} AS monthly_conversion_rate,
@@ -223,8 +224,9 @@ SELECT platform, month, monthly_impressions, monthly_clicks, monthly_conversions
 FROM (SELECT platform, CAST(date_trunc('month', date) AS DATE) AS month, {_totals('monthly_')},
              max(_loaded_at) AS _loaded_at FROM matched GROUP BY 1, 2)
 """)
+PLATFORM_MONTHLY = _q(_PLATFORM_MONTHLY_BODY)
 
-PLATFORM_BY_CHANNEL = _q(f"""
+_PLATFORM_BY_CHANNEL_BODY = (f"""
 SELECT platform, channel, impressions, clicks, conversions, revenue,
        {_ratio('clicks', 'impressions')} AS ctr,
        {_ratio('conversions', 'clicks')} AS conversion_rate,
@@ -232,6 +234,7 @@ SELECT platform, channel, impressions, clicks, conversions, revenue,
 FROM (SELECT platform, channel, {_totals()}, max(_loaded_at) AS _loaded_at
       FROM matched GROUP BY 1, 2)
 """)
+PLATFORM_BY_CHANNEL = _q(_PLATFORM_BY_CHANNEL_BODY)
 
 CONVERSION_FUNNEL = _q(f"""
 SELECT segment, impressions, clicks, conversions, revenue,
@@ -248,26 +251,29 @@ FROM (
 
 PRODUCT_PERFORMANCE = _q("SELECT * FROM product_perf")
 
-PRODUCT_MONTHLY_SALES = _q(f"""
+_PRODUCT_MONTHLY_SALES_BODY = (f"""
 SELECT product_id, CAST(date_trunc('month', "timestamp") AS DATE) AS month,
        CAST(count(*) AS BIGINT) AS monthly_conversions, {_money('revenue')} AS monthly_revenue,
        max(_loaded_at) AS _loaded_at
 FROM sold GROUP BY 1, 2
 """)
+PRODUCT_MONTHLY_SALES = _q(_PRODUCT_MONTHLY_SALES_BODY)
 
-PRODUCT_CHANNEL_SALES = _q(f"""
+_PRODUCT_CHANNEL_SALES_BODY = (f"""
 SELECT s.product_id, c.channel, CAST(count(*) AS BIGINT) AS channel_conversions,
        {_money('s.revenue')} AS channel_revenue, max(s._loaded_at) AS _loaded_at
 FROM sold s JOIN stg_campaigns c ON s.campaign_id = c.campaign_id GROUP BY 1, 2
 """)
+PRODUCT_CHANNEL_SALES = _q(_PRODUCT_CHANNEL_SALES_BODY)
 
-PRODUCT_PLATFORM_SALES = _q(f"""
+_PRODUCT_PLATFORM_SALES_BODY = (f"""
 SELECT s.product_id, c.platform, CAST(count(*) AS BIGINT) AS platform_conversions,
        {_money('s.revenue')} AS platform_revenue, max(s._loaded_at) AS _loaded_at
 FROM sold s JOIN campaign_platform c ON s.campaign_id = c.campaign_id GROUP BY 1, 2
 """)
+PRODUCT_PLATFORM_SALES = _q(_PRODUCT_PLATFORM_SALES_BODY)
 
-CATEGORY_SUMMARY = _q(f"""
+_CATEGORY_SUMMARY_BODY = (f"""
 SELECT category, CAST(count(DISTINCT product_id) AS BIGINT) AS product_count,
        CAST(sum(conversions) AS BIGINT) AS total_conversions,
        {_money('revenue')} AS total_revenue,
@@ -276,21 +282,24 @@ SELECT category, CAST(count(DISTINCT product_id) AS BIGINT) AS product_count,
        max(_loaded_at) AS _loaded_at
 FROM product_perf GROUP BY category
 """)
+CATEGORY_SUMMARY = _q(_CATEGORY_SUMMARY_BODY)
 
-CATEGORY_MONTHLY = _q(f"""
+_CATEGORY_MONTHLY_BODY = (f"""
 SELECT category, CAST(date_trunc('month', "timestamp") AS DATE) AS month,
        CAST(count(DISTINCT conversion_id) AS BIGINT) AS monthly_conversions,
        {_money('revenue')} AS monthly_revenue, max(_loaded_at) AS _loaded_at
 FROM sold GROUP BY 1, 2
 """)
+CATEGORY_MONTHLY = _q(_CATEGORY_MONTHLY_BODY)
 
-CATEGORY_BY_CHANNEL = _q(f"""
+_CATEGORY_BY_CHANNEL_BODY = (f"""
 SELECT s.category, c.channel, CAST(count(DISTINCT s.conversion_id) AS BIGINT) AS channel_conversions,
        {_money('s.revenue')} AS channel_revenue, max(s._loaded_at) AS _loaded_at
 FROM sold s JOIN stg_campaigns c ON s.campaign_id = c.campaign_id GROUP BY 1, 2
 """)
+CATEGORY_BY_CHANNEL = _q(_CATEGORY_BY_CHANNEL_BODY)
 
-TOP_PRODUCTS = _q("""
+_TOP_PRODUCTS_BODY = ("""
 SELECT category,
        list(struct_pack(product_id := product_id, product_name := name,
                         conversions := conversions, revenue := revenue)
@@ -300,6 +309,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY category
       FROM product_perf) WHERE rn <= 5
 GROUP BY category
 """)
+TOP_PRODUCTS = _q(_TOP_PRODUCTS_BODY)
 
 REVENUE_RECONCILIATION = _q(f"""
 SELECT coalesce(f.campaign_id, s.campaign_id) AS campaign_id,
@@ -356,6 +366,134 @@ def _late(dataset: str) -> str:
 LATE_ARRIVALS = _q(_late("ad_events") + "\nUNION ALL\n" + _late("conversions"))
 
 
+CAMPAIGN_FLIGHT_ACTIVITY = _q("""
+, days AS (
+  SELECT campaign_id, date, sum(ev) AS ev, sum(cv) AS cv, sum(rev) AS rev FROM (
+    SELECT campaign_id, CAST("timestamp" AS DATE) AS date, 1 AS ev, 0 AS cv,
+           CAST(NULL AS DECIMAL(38, 6)) AS rev FROM stg_ad_events
+    UNION ALL
+    SELECT campaign_id, CAST("timestamp" AS DATE), 0, 1, CAST(revenue AS DECIMAL(38, 6))
+    FROM stg_conversions) WHERE date IS NOT NULL GROUP BY 1, 2),
+flagged AS (
+  SELECT d.*, c.start_date, c.end_date,
+         coalesce(c.start_date IS NOT NULL AND d.date < c.start_date, false) AS is_before,
+         coalesce(c.end_date IS NOT NULL AND d.date > c.end_date, false)
+           AND NOT coalesce(c.start_date IS NOT NULL AND d.date < c.start_date, false) AS is_after
+  FROM days d JOIN stg_campaigns c ON d.campaign_id = c.campaign_id)
+SELECT c.campaign_id, c.name, c.start_date, c.end_date,
+       CAST(coalesce(sum(f.ev) FILTER (WHERE NOT f.is_before AND NOT f.is_after), 0) AS BIGINT)
+         AS events_in_flight,
+       CAST(coalesce(sum(f.ev) FILTER (WHERE f.is_before), 0) AS BIGINT) AS events_before_start,
+       CAST(coalesce(sum(f.ev) FILTER (WHERE f.is_after), 0) AS BIGINT) AS events_after_end,
+       CAST(coalesce(sum(f.cv) FILTER (WHERE NOT f.is_before AND NOT f.is_after), 0) AS BIGINT)
+         AS conversions_in_flight,
+       CAST(coalesce(sum(f.cv) FILTER (WHERE f.is_before OR f.is_after), 0) AS BIGINT)
+         AS conversions_outside_flight,
+       CAST(coalesce(sum(f.rev) FILTER (WHERE f.is_before OR f.is_after), 0) AS DOUBLE)
+         AS revenue_outside_flight
+FROM stg_campaigns c LEFT JOIN flagged f ON c.campaign_id = f.campaign_id
+GROUP BY c.campaign_id, c.name, c.start_date, c.end_date
+""")
+
+SEGMENT_SALES = _q("""
+, per_buyer AS (
+  SELECT user_id, count(*) AS n, sum(CAST(revenue AS DECIMAL(38, 6))) AS rev
+  FROM stg_conversions GROUP BY user_id),
+rows_ AS (
+  SELECT segment, 1 AS customers, 0 AS buyers, 0 AS conversions,
+         CAST(NULL AS DECIMAL(38, 6)) AS rev FROM stg_users
+  UNION ALL
+  SELECT u.segment, 0, CASE WHEN b.user_id IS NULL THEN 0 ELSE 1 END, b.n, b.rev
+  FROM per_buyer b LEFT JOIN stg_users u ON b.user_id = u.user_id)
+SELECT segment, CAST(sum(customers) AS BIGINT) AS customers, CAST(sum(buyers) AS BIGINT) AS buyers,
+       CAST(sum(conversions) AS BIGINT) AS conversions, CAST(sum(rev) AS DOUBLE) AS revenue,
+       CAST(sum(rev) AS DOUBLE) / NULLIF(CAST(sum(buyers) AS DOUBLE), 0) AS revenue_per_buyer
+FROM rows_ GROUP BY segment
+""")
+
+
+def _nest(source: str, parent: str, fields: list[str], order: str) -> str:
+    """Correlated list of a parent's child rows as structs, empty when there are none."""
+    packed = ", ".join(f"{f} := c.{f}" for f in fields)
+    return (f"coalesce((SELECT list(struct_pack({packed}) ORDER BY {order}) FROM {source} c "
+            f"WHERE c.{parent} = t.{parent}), [])")
+
+
+_MONTHLY_FIELDS = ["month", "monthly_impressions", "monthly_clicks", "monthly_conversions",
+                   "monthly_revenue", "monthly_ctr", "monthly_conversion_rate"]
+
+
+def _overall(key: str) -> str:
+    return (f"SELECT {key}, {_totals('total_')}, max(_loaded_at) AS _loaded_at "
+            f"FROM matched GROUP BY {key}")
+
+
+def _overall_ratios() -> str:
+    return (f"t.total_impressions, t.total_clicks, t.total_conversions, t.total_revenue, "
+            f"{_ratio('t.total_clicks', 't.total_impressions')} AS overall_ctr, "
+            f"{_ratio('t.total_conversions', 't.total_clicks')} AS overall_conversion_rate, "
+            f"{_ratio('t.total_revenue', 't.total_clicks')} AS overall_revenue_per_click, "
+            f"{_ratio('t.total_revenue', 't.total_impressions', '1000.0')} AS overall_rpm")
+
+
+CHANNEL_METRICS = _q(f"""
+, cm AS ({_CHANNEL_MONTHLY_BODY}), t AS ({_overall('channel')})
+SELECT t.channel, {_overall_ratios()},
+       {_nest('cm', 'channel', _MONTHLY_FIELDS + ['monthly_aov', 'monthly_rpc'], 'c.month')}
+         AS monthly_metrics,
+       t._loaded_at
+FROM t
+""")
+
+PLATFORM_METRICS = _q(f"""
+, pbc AS ({_PLATFORM_BY_CHANNEL_BODY}), pm AS ({_PLATFORM_MONTHLY_BODY}),
+t AS ({_overall('platform')})
+SELECT t.platform, {_overall_ratios()},
+       {_nest('pbc', 'platform', ['channel', 'impressions', 'clicks', 'conversions', 'revenue',
+                                  'ctr', 'conversion_rate', 'revenue_per_click'],
+              'c.channel ASC NULLS FIRST')} AS channel_metrics,
+       {_nest('pm', 'platform', _MONTHLY_FIELDS + ['monthly_rpc'], 'c.month')} AS monthly_metrics,
+       t._loaded_at
+FROM t
+""")
+
+PRODUCT_SALES = _q(f"""
+, pms AS ({_PRODUCT_MONTHLY_SALES_BODY}), pcs AS ({_PRODUCT_CHANNEL_SALES_BODY}),
+pps AS ({_PRODUCT_PLATFORM_SALES_BODY})
+SELECT t.product_id, t.name AS product_name, t.category, t.conversions AS total_conversions,
+       t.revenue AS total_revenue,
+       {_nest('pms', 'product_id', ['month', 'monthly_conversions', 'monthly_revenue'],
+              'c.month ASC NULLS FIRST')} AS monthly_sales,
+       {_nest('pcs', 'product_id', ['channel', 'channel_conversions', 'channel_revenue'],
+              'c.channel ASC NULLS FIRST')} AS sales_by_channel,
+       {_nest('pps', 'product_id', ['platform', 'platform_conversions', 'platform_revenue'],
+              'c.platform ASC NULLS FIRST')} AS sales_by_platform,
+       greatest(t._loaded_at, (SELECT max(_loaded_at) FROM pms c WHERE c.product_id = t.product_id),
+                (SELECT max(_loaded_at) FROM pcs c WHERE c.product_id = t.product_id),
+                (SELECT max(_loaded_at) FROM pps c WHERE c.product_id = t.product_id)) AS _loaded_at
+FROM product_perf t
+ORDER BY total_revenue DESC NULLS LAST
+""")
+
+CATEGORY_PERFORMANCE = _q(f"""
+, cs AS ({_CATEGORY_SUMMARY_BODY}), tp AS ({_TOP_PRODUCTS_BODY}),
+cmo AS ({_CATEGORY_MONTHLY_BODY}), cch AS ({_CATEGORY_BY_CHANNEL_BODY})
+SELECT t.category, t.product_count, t.total_conversions, t.total_revenue,
+       t.avg_revenue_per_product, t.avg_price,
+       coalesce((SELECT c.top_products FROM tp c WHERE c.category = t.category), [])
+         AS top_products,
+       {_nest('cmo', 'category', ['month', 'monthly_conversions', 'monthly_revenue'],
+              'c.month ASC NULLS FIRST')} AS monthly_performance,
+       {_nest('cch', 'category', ['channel', 'channel_conversions', 'channel_revenue'],
+              'c.channel ASC NULLS FIRST')} AS channel_performance,
+       greatest(t._loaded_at,
+                (SELECT max(_loaded_at) FROM cmo c WHERE c.category = t.category),
+                (SELECT max(_loaded_at) FROM cch c WHERE c.category = t.category)) AS _loaded_at
+FROM cs t WHERE t.category IS NOT NULL
+ORDER BY total_revenue DESC NULLS LAST
+""")
+
+
 def _dups(dataset: str) -> str:
     return (f"SELECT '{dataset}' AS dataset, _loaded_at AS loaded_at, "
             f"CAST(sum(n) AS BIGINT) AS batch_rows, CAST(count(*) AS BIGINT) AS distinct_rows "
