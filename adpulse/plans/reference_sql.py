@@ -439,7 +439,7 @@ def _overall_ratios() -> str:
 CHANNEL_METRICS = _q(f"""
 , cm AS ({_CHANNEL_MONTHLY_BODY}), t AS ({_overall('channel')})
 SELECT t.channel, {_overall_ratios()},
-       {_nest('cm', 'channel', _MONTHLY_FIELDS + ['monthly_aov', 'monthly_rpc'], 'c.month')}
+       {_nest('cm', 'channel', _MONTHLY_FIELDS + ['monthly_aov', 'monthly_rpc'], 'c.month ASC NULLS FIRST')}
          AS monthly_metrics,
        t._loaded_at
 FROM t
@@ -452,7 +452,7 @@ SELECT t.platform, {_overall_ratios()},
        {_nest('pbc', 'platform', ['channel', 'impressions', 'clicks', 'conversions', 'revenue',
                                   'ctr', 'conversion_rate', 'revenue_per_click'],
               'c.channel ASC NULLS FIRST')} AS channel_metrics,
-       {_nest('pm', 'platform', _MONTHLY_FIELDS + ['monthly_rpc'], 'c.month')} AS monthly_metrics,
+       {_nest('pm', 'platform', _MONTHLY_FIELDS + ['monthly_rpc'], 'c.month ASC NULLS FIRST')} AS monthly_metrics,
        t._loaded_at
 FROM t
 """)
