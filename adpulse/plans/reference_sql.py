@@ -537,4 +537,5 @@ LAND_BATCHES = "\nUNION ALL\n".join(
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""
     return {name.lower(): sql for name, sql in globals().items()
-            if name.isupper() and name != "BASE" and isinstance(sql, str)}
+            if name.isupper() and not name.startswith("_") and name != "BASE"
+            and isinstance(sql, str)}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,25 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
 
 def join_path(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
+
+
+@contextmanager
+def spread_partitioned_writes(spark: SparkSession):
+    """Keep enough writer tasks for writes into many partition folders.
+
+    Adaptive execution merges small shuffle partitions (under
+    ``minPartitionSize``) into few tasks.  For a write into many partition
+    folders the cost is per file, not per byte, so during such writes the
+    floor is dropped: partitions are sized from the data over the default
+    parallelism, and oversized ones are still split.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

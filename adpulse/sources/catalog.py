@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.session import join_path
+from adpulse.session import join_path, spread_partitioned_writes
 
 RAW = "raw"
 STAGING = "staging"
@@ -79,7 +79,8 @@ class Warehouse:
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(namespace, table))
+        with spread_partitioned_writes(self.spark):
+            writer.saveAsTable(self.name(namespace, table))
         return self.read(namespace, table).select(*columns)
 
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
@@ -110,7 +111,7 @@ class Warehouse:
             df = df.checkpoint(eager=True)
         name = self.name(namespace, table)
         columns = self.spark.table(name).columns
-        with self._dynamic_overwrite():
+        with self._dynamic_overwrite(), spread_partitioned_writes(self.spark):
             (df.hint("rebalance", *partition_by).select(*columns)
              .write.insertInto(name, overwrite=True))
 

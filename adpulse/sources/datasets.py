@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.schemas import LOADED_AT, business_schema, raw_schema
-from adpulse.session import join_path
+from adpulse.session import join_path, spread_partitioned_writes
 
 BATCH_COL = "batch_id"
 BATCH_FORMAT = "yyyyMMdd_HHmmss"
@@ -62,15 +62,18 @@ def land_batches(df: DataFrame, landing: str, dataset: str) -> DataFrame:
     """
     schema = business_schema(dataset)
     target = join_path(landing, dataset)
-    (
+    rows = (
         df.filter(F.col(LOADED_AT).isNotNull())
         .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
                 batch_id_of(LOADED_AT).alias(BATCH_COL))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(target)
+        # Few files per batch; adaptive execution splits an oversized batch.
+        .hint("rebalance", BATCH_COL)
     )
+    with spread_partitioned_writes(df.sparkSession):
+        (rows.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL)
+         .parquet(target))
     return landed_batches(df.sparkSession, landing, dataset)
 
 
