@@ -539,3 +539,24 @@ def by_query() -> dict[str, str]:
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and not name.startswith("_") and name != "BASE"
             and isinstance(sql, str)}
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+# Row counts of the 18 results a full build publishes, in publication order.
+BUILD_MODELS = "\nUNION ALL\n".join(
+    _count_of(name, sql) for name, sql in [
+        ("stg_users", STG_USERS), ("stg_products", STG_PRODUCTS),
+        ("stg_campaigns", STG_CAMPAIGNS), ("stg_ad_events", STG_AD_EVENTS),
+        ("stg_conversions", STG_CONVERSIONS),
+        ("campaign_daily_performance", CAMPAIGN_DAILY_PERFORMANCE),
+        ("channel_performance", CHANNEL_PERFORMANCE),
+        ("platform_performance", PLATFORM_PERFORMANCE),
+        ("daily_metrics", DAILY_METRICS), ("product_performance", PRODUCT_PERFORMANCE),
+        ("campaign_insights", CAMPAIGN_INSIGHTS), ("campaign_summary", CAMPAIGN_SUMMARY),
+        ("channel_metrics", CHANNEL_METRICS), ("platform_metrics", PLATFORM_METRICS),
+        ("conversion_funnel", CONVERSION_FUNNEL), ("time_series", TIME_SERIES),
+        ("product_sales", PRODUCT_SALES), ("category_performance", CATEGORY_PERFORMANCE),
+    ])
