@@ -23,7 +23,6 @@ from adpulse.schemas import DATASETS, LOADED_AT, raw_schema
 from adpulse.sources.catalog import (
     MARTS_MARKETING,
     MARTS_PRODUCT,
-    RAW,
     STAGING,
     WAREHOUSE,
     Warehouse,
@@ -204,7 +203,3 @@ def refresh_warehouse(spark: SparkSession, landing: str, warehouse: Warehouse, *
     refresh_fact(warehouse, mode=mode)
     publish_results(warehouse)
     return result_counts(warehouse)
-
-
-def raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {d: warehouse.read(RAW, d) for d in DATASETS}

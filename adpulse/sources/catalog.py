@@ -20,7 +20,6 @@ from adpulse.session import join_path, spread_partitioned_writes
 RAW = "raw"
 STAGING = "staging"
 WAREHOUSE = "warehouse"
-INTERMEDIATE = "intermediate"
 MARTS_MARKETING = "marts_marketing"
 MARTS_PRODUCT = "marts_product"
 

@@ -11,13 +11,11 @@ not yet recorded in the load log, so a re-run does not append them again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.schemas import DATASETS, raw_schema
-from adpulse.sources.catalog import RAW, Warehouse, _quote
+from adpulse.sources.catalog import RAW, Warehouse
 from adpulse.sources.datasets import list_batch_ids, read_batches
-from adpulse.session import join_path
 
 MARKER_FOLDER = "metadata"
 LOAD_LOG = "_loaded_batches"
@@ -83,16 +81,3 @@ def _record(warehouse: Warehouse, dataset: str, batch_ids: list[str]) -> None:
 
 def read_raw(warehouse: Warehouse, dataset: str) -> DataFrame:
     return warehouse.read(RAW, dataset).select(*raw_schema(dataset).fieldNames())
-
-
-def marker_path(landing: str) -> str:
-    return join_path(landing, MARKER_FOLDER)
-
-
-def raw_table_name(warehouse: Warehouse, dataset: str) -> str:
-    return f"{_quote(warehouse.database(RAW))}.{_quote(dataset)}"
-
-
-def stamp(df: DataFrame, loaded_at) -> DataFrame:
-    """Add one load stamp to every row of a batch."""
-    return df.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
