@@ -95,6 +95,32 @@ def campaign_platform(campaigns: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("campaign_id", "platform")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return _with_top_platform(campaigns, per_platform)
+
+
+def daily_platform_counts(events: DataFrame) -> DataFrame:
+    """Ad events per campaign, day and platform, for events with both set.
+
+    Kept per day so that an incremental refresh recomputes only the days that
+    changed; summing it over days gives what ``campaign_platform`` counts.
+    """
+    return (
+        events.filter(F.col("campaign_id").isNotNull() & F.col("platform").isNotNull())
+        .groupBy("campaign_id", event_date("timestamp").alias("date"), "platform")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("campaign_id", "platform", "n", "date")
+    )
+
+
+def campaign_platform_from_counts(campaigns: DataFrame, daily_counts: DataFrame) -> DataFrame:
+    """``campaign_platform`` from stored per-day platform counts."""
+    per_platform = daily_counts.groupBy("campaign_id", "platform").agg(
+        F.sum("n").cast("bigint").alias("n"))
+    return _with_top_platform(campaigns, per_platform)
+
+
+def _with_top_platform(campaigns: DataFrame, per_platform: DataFrame) -> DataFrame:
+    """Attach each campaign's most counted platform (ties to the smallest)."""
     pick = Window.partitionBy("campaign_id").orderBy(F.col("n").desc(), F.col("platform").asc())
     top = (
         per_platform.withColumn("_rank", F.row_number().over(pick))

@@ -31,6 +31,7 @@ from adpulse.sources.loader import create_raw_tables, load_raw, read_raw
 
 FACT = "campaign_daily_performance"
 CAMPAIGN_PLATFORM = "campaign_platform"
+PLATFORM_DAILY = "campaign_platform_daily"
 
 VIEWS = ("channel_performance", "platform_performance", "daily_metrics", "product_performance")
 MARKETING_MARTS = ("campaign_insights", "campaign_summary", "channel_metrics",
@@ -63,8 +64,14 @@ def merge_staged(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFram
     stored = (staged(warehouse, dataset)
               if warehouse.exists(STAGING, store.staged_name(dataset)) else None)
     watermark = max_loaded_at(stored)
-    increment = raw if watermark is None else raw.filter(F.col(LOADED_AT) > F.lit(watermark))
-    store.merge_latest(warehouse, increment, dataset)
+    if watermark is None:
+        store.merge_latest(warehouse, raw, dataset)
+        return staged(warehouse, dataset)
+    increment = raw.filter(F.col(LOADED_AT) > F.lit(watermark))
+    # Row-group statistics answer this for most of the log; an hour without
+    # new versions then rewrites nothing.
+    if not increment.isEmpty():
+        store.merge_latest(warehouse, increment, dataset)
     return staged(warehouse, dataset)
 
 
@@ -81,10 +88,12 @@ def _fact_from(events: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def build_fact(warehouse: Warehouse) -> DataFrame:
-    """Store the campaign-day fact from the staged tables, partitioned by date."""
-    fact = warehouse.replace(
-        _fact_from(staged(warehouse, "ad_events"), staged(warehouse, "conversions")),
-        WAREHOUSE, FACT, partition_by=["date"])
+    """Store the campaign-day fact and the per-day platform counts, partitioned by date."""
+    events = staged(warehouse, "ad_events")
+    fact = warehouse.replace(_fact_from(events, staged(warehouse, "conversions")),
+                             WAREHOUSE, FACT, partition_by=["date"])
+    warehouse.replace(campaign.daily_platform_counts(events), WAREHOUSE, PLATFORM_DAILY,
+                      partition_by=["date"])
     store.clear_pending(warehouse)
     return fact
 
@@ -100,15 +109,17 @@ def refresh_fact(warehouse: Warehouse, mode: str = "changed_dates") -> DataFrame
     """
     if not warehouse.exists(WAREHOUSE, FACT):
         return build_fact(warehouse)
+    if mode not in ("new_dates", "changed_dates"):
+        raise ValueError(f"unknown refresh mode {mode!r}")
+    dates = store.pending_dates(warehouse)
     if mode == "new_dates":
         fact = _append_new_dates(warehouse)
-    elif mode == "changed_dates":
-        dates = store.pending_dates(warehouse)
+    else:
         if dates:
             replace_fact_dates(warehouse, dates)
         fact = warehouse.read(WAREHOUSE, FACT)
-    else:
-        raise ValueError(f"unknown refresh mode {mode!r}")
+    if dates:
+        replace_platform_dates(warehouse, dates)
     store.clear_pending(warehouse)
     return fact
 
@@ -130,6 +141,17 @@ def replace_fact_dates(warehouse: Warehouse, dates: list) -> None:
     warehouse.drop_partitions(WAREHOUSE, FACT, "date", [d for d in dates if d not in present])
 
 
+def replace_platform_dates(warehouse: Warehouse, dates: list) -> None:
+    """Recompute the per-day platform counts of the given dates."""
+    fresh = campaign.daily_platform_counts(
+        _staged_on(warehouse, "ad_events", dates)).checkpoint(eager=True)
+    # One value per calendar day at most: a small, bounded list.
+    present = {r["date"] for r in fresh.select("date").distinct().collect()}
+    warehouse.replace_partitions(fresh, WAREHOUSE, PLATFORM_DAILY, partition_by=["date"])
+    warehouse.drop_partitions(WAREHOUSE, PLATFORM_DAILY, "date",
+                              [d for d in dates if d not in present])
+
+
 def _append_new_dates(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.read(WAREHOUSE, FACT)
     newest = stored.agg(F.max("date")).first()[0]
@@ -144,13 +166,13 @@ def _append_new_dates(warehouse: Warehouse) -> DataFrame:
 
 def publish_results(warehouse: Warehouse) -> None:
     """Publish the four intermediate views and replace the eight marts."""
-    events = staged(warehouse, "ad_events")
     conversions = staged(warehouse, "conversions")
     campaigns = staged(warehouse, "campaigns")
     items = staged(warehouse, "products")
     perf = warehouse.read(WAREHOUSE, FACT)
-    with_platform = warehouse.replace(campaign.campaign_platform(campaigns, events),
-                                      WAREHOUSE, CAMPAIGN_PLATFORM)
+    with_platform = warehouse.replace(
+        campaign.campaign_platform_from_counts(campaigns, warehouse.read(WAREHOUSE, PLATFORM_DAILY)),
+        WAREHOUSE, CAMPAIGN_PLATFORM)
 
     warehouse.publish_view(campaign.channel_performance(campaigns, perf), "channel_performance")
     warehouse.publish_view(campaign.platform_performance(with_platform, perf),

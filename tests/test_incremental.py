@@ -152,3 +152,14 @@ def test_ingest_loads_each_file_once(spark, scratch):
     assert second == first
     assert same(staging_stream.staged_table(wh, "users"), jobs.staged(spark, folder, "users"))
     assert wh.exists(STAGING, "stg_users")
+
+
+def test_platform_from_daily_counts_equals_direct(spark, odd):
+    from adpulse.operators import campaign
+
+    events = jobs.staged(spark, odd, "ad_events")
+    campaigns = jobs.staged(spark, odd, "campaigns")
+    direct = campaign.campaign_platform(campaigns, events)
+    via_days = campaign.campaign_platform_from_counts(
+        campaigns, campaign.daily_platform_counts(events))
+    assert same(direct, via_days)
