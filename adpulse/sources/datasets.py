@@ -57,8 +57,9 @@ def land_batches(df: DataFrame, landing: str, dataset: str) -> DataFrame:
 
     Rows are grouped by ``_loaded_at``; each group goes, without the stamp and
     in the fixed business schema, to ``<landing>/<dataset>/batch_id=<B>/``.
-    Re-landing a batch replaces its folder only.  Hours without rows write
-    nothing.  Returns the folders written with their row counts.
+    Landing only adds files; nothing already landed is removed.  Hours
+    without rows write nothing.  Returns the landed folders with their row
+    counts.
     """
     schema = business_schema(dataset)
     target = join_path(landing, dataset)
@@ -70,10 +71,7 @@ def land_batches(df: DataFrame, landing: str, dataset: str) -> DataFrame:
         .hint("rebalance", BATCH_COL)
     )
     with spread_partitioned_writes(df.sparkSession):
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL)
-         .parquet(target))
+        rows.write.mode("append").partitionBy(BATCH_COL).parquet(target)
     return landed_batches(df.sparkSession, landing, dataset)
 
 
