@@ -17,7 +17,7 @@ from adpulse.operators import campaign, customers, products, quality, timeseries
 from adpulse.operators.staging import all_key_violations, stage
 from adpulse.plans import models
 from adpulse.plans.staged_store import store_staged
-from adpulse.schemas import DATASETS, LOAD_MARKER_SCHEMA
+from adpulse.schemas import DATASETS, LOAD_MARKER_SCHEMA, raw_schema
 from adpulse.sources.catalog import (
     MARTS_MARKETING,
     MARTS_PRODUCT,
@@ -338,8 +338,9 @@ def materialize_result(spark, folder):
 
 
 def build_models(spark, folder):
-    """Copy the raw tables into a fresh warehouse and build all 18 results."""
+    """Name the folder's tables as the raw tables of a fresh warehouse; build all 18 results."""
     wh = fresh_warehouse(spark)
     for dataset in DATASETS:
-        wh.replace(raw(spark, folder, dataset), RAW, dataset)
+        wh.register_external(RAW, dataset, table_path(folder, dataset),
+                             raw_schema(dataset).toDDL())
     return models.build_models(wh)

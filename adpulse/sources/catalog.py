@@ -51,6 +51,12 @@ class Warehouse:
     def exists(self, namespace: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
 
+    def register_external(self, namespace: str, table: str, path: str, ddl: str) -> DataFrame:
+        """Name existing Parquet files as a table of the namespace, without copying them."""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({ddl}) "
+                       f"USING parquet LOCATION '{path}'")
+        return self.read(namespace, table)
+
     def read(self, namespace: str, table: str) -> DataFrame:
         """The table as stored now.
 
