@@ -33,8 +33,7 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, dataset: str) -> list:
     A stored version that sorts after the incoming one is kept, so the
     arrival order of versions does not matter and a replay changes nothing.
     """
-    return store.merge_latest(warehouse, batch.checkpoint(eager=True), dataset,
-                              keep_newer_stored=True)
+    return store.merge_latest(warehouse, batch, dataset, keep_newer_stored=True)
 
 
 def _run(query, timeout_s: float | None) -> None:
