@@ -101,3 +101,16 @@ def test_quality_checks(spark, folder):
     assert dups == [("users", 3, 2)]
     violations = rows(jobs.key_violations(spark, folder), "dataset", "key_value", "row_count")
     assert ("users", "u1", 2) in violations and ("ad_events", "e3", 2) in violations
+
+
+def test_flight_activity_and_segments(spark, folder):
+    flight = {r["campaign_id"]: r for r in jobs.campaign_flight_activity(spark, folder).collect()}
+    assert set(flight) == {"c1", "c2", "c3"}
+    assert (flight["c1"]["events_in_flight"], flight["c1"]["conversions_in_flight"]) == (4, 2)
+    assert (flight["c2"]["events_in_flight"], flight["c2"]["conversions_in_flight"]) == (2, 1)
+    assert flight["c3"]["events_in_flight"] == 0 and flight["c3"]["revenue_outside_flight"] == 0.0
+    segments = {r["segment"]: r for r in jobs.segment_sales(spark, folder).collect()}
+    assert (segments["B"]["customers"], segments["B"]["buyers"], segments["B"]["conversions"],
+            segments["B"]["revenue"]) == (1, 1, 2, 150.0)
+    assert (segments[None]["customers"], segments[None]["buyers"],
+            segments[None]["conversions"]) == (1, 1, 2)
