@@ -91,3 +91,16 @@ def nest_sorted(*fields: str, name: str) -> Column:
 def empty_if_null(c, element_ddl: str) -> Column:
     """Replace a missing nested array by an empty one of the right type."""
     return F.coalesce(col_of(c), F.array().cast(f"array<{element_ddl}>"))
+
+
+def wall_clock(value) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``), whatever the session time zone.
+
+    A plain Python datetime literal is typed as a zoned timestamp and shifted
+    by the local zone; comparing it with a wall-clock column would move the
+    cut-off by hours in sessions whose zone differs.  Going through ISO text
+    keeps the value exact.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

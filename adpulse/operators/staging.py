@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.metrics import wall_clock
 from adpulse.schemas import DATASETS, LOADED_AT, key_of
 
 
@@ -59,7 +60,7 @@ def merge_increment(stored: DataFrame | None, raw: DataFrame, dataset: str) -> D
     watermark = max_loaded_at(stored)
     if watermark is None:
         return stage(raw, dataset)
-    increment = stage(raw.filter(F.col(LOADED_AT) > F.lit(watermark)), dataset)
+    increment = stage(raw.filter(F.col(LOADED_AT) > wall_clock(watermark)), dataset)
     return upsert(stored.select(*raw.columns), increment, key_of(dataset))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from adpulse.functions.metrics import wall_clock
 from adpulse.operators import campaign, products, timeseries
 from adpulse.operators.staging import max_loaded_at, stage
 from adpulse.plans import staged_store as store
@@ -67,7 +68,7 @@ def merge_staged(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFram
     if watermark is None:
         store.merge_latest(warehouse, raw, dataset)
         return staged(warehouse, dataset)
-    increment = raw.filter(F.col(LOADED_AT) > F.lit(watermark))
+    increment = raw.filter(F.col(LOADED_AT) > wall_clock(watermark))
     # Row-group statistics answer this for most of the log; an hour without
     # new versions then rewrites nothing.
     if not increment.isEmpty():

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.metrics import wall_clock
 from adpulse.schemas import LOADED_AT, business_schema, raw_schema
 from adpulse.session import join_path, spread_partitioned_writes
 
@@ -138,4 +139,4 @@ def latest_batch(df: DataFrame) -> DataFrame:
     newest = df.agg(F.max(LOADED_AT)).first()[0]
     if newest is None:
         return df.filter(F.lit(False))
-    return df.filter(F.col(LOADED_AT) == F.lit(newest))
+    return df.filter(F.col(LOADED_AT) == wall_clock(newest))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.metrics import wall_clock
 from adpulse.sources.datasets import batch_time_of
 
 ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
@@ -49,4 +50,4 @@ def after_watermark(df: DataFrame, ts_col: str, marker) -> DataFrame:
     """Rows strictly later than the marker; all rows when there is no marker."""
     if marker is None:
         return df
-    return df.filter(F.col(ts_col) > F.lit(marker))
+    return df.filter(F.col(ts_col) > wall_clock(marker))
