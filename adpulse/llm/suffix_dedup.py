@@ -342,7 +342,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     document and lose nothing to each other.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
