@@ -3,7 +3,7 @@
 Whether a 50-byte string ("window") also starts in a document with a smaller
 id is decided exactly, over all documents, without ever sorting them as one:
 
-1. A window's anchor is the least hash among its 16-byte parts, so equal
+1. A window's anchor is the least hash among its 24-byte parts, so equal
    windows have equal anchors.  Windows in a row with one anchor form a run.
    Of all text, only hashes of anchors and runs are shuffled.
 2. Where a whole run stands in an earlier document, it is settled.  Where only
@@ -35,7 +35,7 @@ from adpulse.llm.groups import map_groups
 from adpulse.llm.storage import written
 
 WINDOW = 50
-PART = 16
+PART = 24
 #: Stands for a NULL id: behind all others.
 NO_ID = 2**63 - 1
 _LOW = np.uint64(0xFFFFFFFF)
