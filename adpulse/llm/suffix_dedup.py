@@ -281,9 +281,11 @@ def _sort_suffixes(buckets: int):
         run = np.repeat(np.arange(len(ids)), windows)
         inside = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
         starts = (np.cumsum(lengths) - lengths)[run] + inside
-        # Equal windows have their anchor at the same place, so only those are compared.
-        alike = mixed_bits(anchor.astype(np.uint64)[run] + (at[run] - inside).astype(np.uint64))
+        # Equal windows have their anchor at the same place and start alike, so only such are
+        # compared: for common anchors, that saves most of the rounds.
         sorter = SuffixSorter(data)
+        alike = mixed_bits(anchor.astype(np.uint64)[run] + (at[run] - inside).astype(np.uint64)) \
+            ^ sorter.hashes.of(starts, starts + WINDOW // 2)
         order = sorter.sort(starts, alike)
         place, owner = starts[order], ids[run[order]]
         near = np.flatnonzero(alike[order][1:] == alike[order][:-1])
