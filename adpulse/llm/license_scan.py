@@ -106,9 +106,9 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 def _found_templates(scanned: DataFrame) -> DataFrame:
     """Per document (``_key``): labels of the templates it holds and the best score."""
-    index = scanned.sparkSession.createDataFrame(
-        _postings(), "word string, template int, label string, at int, weight double, "
-                     "in_key boolean, key_words int")
+    names = ("word", "template", "label", "at", "weight", "in_key", "key_words")
+    index = scanned.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in _postings()])))
     hits = (scanned.where("_hits is not null").select("_key", "_hits").dropDuplicates(["_key"])
             .select("_key", F.inline("_hits")))
     return (

@@ -6,8 +6,7 @@ estimates how each of them votes on good and on bad documents, without any
 labels, and gives every document the probability that it is good.
 
 The rules only see counts taken from the text, so no text is ever shuffled.  All documents of the corpus take part in the estimate, reduced to
-one row per combination of votes (3**8 = 6,561 at most) before anything
-leaves the executors.
+one row per combination of votes (3**8 = 6,561 at most).
 """
 
 from __future__ import annotations
@@ -138,8 +137,8 @@ def fit_rules(counted: DataFrame, rounds: int = ROUNDS) -> Model:
     """
     votes = rules(F.col("_q"))
     names = list(votes)
-    counts = counted.select(*[v.alias(k) for k, v in votes.items()]).groupBy(names).count()
-    patterns = counted.sparkSession.createDataFrame(counts.collect(), counts.schema)
+    patterns = written(counted.select(*[v.alias(k) for k, v in votes.items()])
+                       .groupBy(names).count(), "votes")
     columns = {k: F.col(k) for k in names}
     model: Model = {k: {GOOD: (0.5, 0.4), BAD: (0.01, 0.3)} for k in names}
     for _ in range(rounds):
@@ -193,4 +192,4 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return judged(with_counts(docs)).where("_kept").select(*docs.columns)
+    return judged(written(with_counts(docs), "quality")).where("_kept").select(*docs.columns)
