@@ -114,15 +114,15 @@ def refresh_fact(warehouse: Warehouse, mode: str = "changed_dates") -> DataFrame
         raise ValueError(f"unknown refresh mode {mode!r}")
     dates = store.pending_dates(warehouse)
     if mode == "new_dates":
-        fact = _append_new_dates(warehouse)
-    else:
+        # The dates it leaves stale stay listed for the next full refresh.
         if dates:
-            replace_fact_dates(warehouse, dates)
-        fact = warehouse.read(WAREHOUSE, FACT)
+            replace_platform_dates(warehouse, dates)
+        return _append_new_dates(warehouse)
     if dates:
+        replace_fact_dates(warehouse, dates)
         replace_platform_dates(warehouse, dates)
     store.clear_pending(warehouse)
-    return fact
+    return warehouse.read(WAREHOUSE, FACT)
 
 
 def _staged_on(warehouse: Warehouse, dataset: str, dates: list) -> DataFrame:

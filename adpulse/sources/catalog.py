@@ -73,7 +73,18 @@ class Warehouse:
 
     def replace(self, df: DataFrame, namespace: str, table: str, *,
                 partition_by: list[str] | None = None, reads_target: bool = False) -> DataFrame:
-        """Replace a table's contents in full and return the stored table."""
+        """Replace a table's contents in full and return the stored table.
+
+        An unpartitioned table is written beside the old one, which stays as
+        it is until the new one is complete.
+        """
+        if not partition_by and self.exists(namespace, table):
+            new = self.name(namespace, f"{table}__new")
+            df.write.mode("overwrite").format("parquet").saveAsTable(new)
+            old = self.name(namespace, table)
+            self.spark.sql(f"DROP TABLE {old}")
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {old}")
+            return self.read(namespace, table).select(*df.columns)
         if reads_target and self.exists(namespace, table):
             df = df.checkpoint(eager=True)
         columns = df.columns

@@ -16,7 +16,6 @@ from adpulse.schemas import LOADED_AT, business_schema, raw_schema
 from adpulse.session import join_path, spread_partitioned_writes
 
 BATCH_COL = "batch_id"
-BATCH_FORMAT = "yyyyMMdd_HHmmss"
 
 
 def read_dataset(spark: SparkSession, path: str, dataset: str, *, stamped: bool = True) -> DataFrame:
@@ -39,8 +38,18 @@ def append_dataset(df: DataFrame, path: str) -> None:
 
 
 def batch_id_of(ts_col) -> F.Column:
-    """Batch folder name of a load time: ``YYYYmmdd_HHMMSS``."""
-    return F.date_format(F.col(ts_col) if isinstance(ts_col, str) else ts_col, BATCH_FORMAT)
+    """Batch folder name of a load time: ``YYYYmmdd_HHMMSS``.
+
+    Made from the time's text, which no time zone touches, so two loads never
+    share a name when clocks change.
+    """
+    ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
+    return F.translate(F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19), " -:", "_")
+
+
+def file_key_of(path) -> F.Column:
+    """Names a landed file within its dataset: batch folder and file name."""
+    return F.regexp_extract(path, "[^/]+/[^/]+$", 0)
 
 
 def batch_time_of(batch_col) -> F.Column:
@@ -107,14 +116,17 @@ def list_batch_ids(spark: SparkSession, landing: str, dataset: str) -> list[str]
 
 
 def read_batches(spark: SparkSession, landing: str, dataset: str,
-                 batch_ids: list[str] | None = None) -> DataFrame:
+                 batch_ids: list[str] | None = None,
+                 files: list[str] | None = None) -> DataFrame:
     """Read landed batches as raw rows, stamped with their batch time.
 
-    ``batch_ids`` restricts the read to those folders (a partition filter);
-    None reads every batch.
+    ``batch_ids`` restricts the read to those folders (a partition filter),
+    ``files`` to those files, which are all that is opened then; without
+    either, every batch is read.
     """
     schema = business_schema(dataset).add(BATCH_COL, "string")
-    df = spark.read.schema(schema).parquet(join_path(landing, dataset))
+    root = join_path(landing, dataset)
+    df = spark.read.schema(schema).option("basePath", root).parquet(*(files or [root]))
     if batch_ids is not None:
         df = df.filter(F.col(BATCH_COL).isin(list(batch_ids)))
     return df.select(*business_schema(dataset).fieldNames(),

@@ -4,13 +4,16 @@ Each landed file belongs to the raw table named by the first segment of its
 path under the landing folder; ``metadata/`` holds progress markers and is
 skipped.  Rows are stamped with their batch time as ``_loaded_at`` and
 appended.  The raw tables are logs: loading a batch twice appends it twice,
-and staging collapses the copies.  The scheduled refresh loads only batches
+and staging collapses the copies.  The scheduled refresh loads only files
 not yet recorded in the load log, so a re-run does not append them again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.schemas import DATASETS, raw_schema
@@ -18,9 +21,9 @@ from adpulse.sources.catalog import RAW, Warehouse
 from adpulse.sources.datasets import list_batch_ids, read_batches
 
 MARKER_FOLDER = "metadata"
-LOAD_LOG = "_loaded_batches"
+LOAD_LOG = "_loaded_files"
 LOAD_LOG_SCHEMA = StructType([StructField("dataset", StringType(), False),
-                              StructField("batch_id", StringType(), False)])
+                              StructField("file", StringType(), False)])
 
 
 def create_raw_tables(warehouse: Warehouse) -> None:
@@ -46,36 +49,37 @@ def load_raw(spark: SparkSession, landing: str, warehouse: Warehouse, *,
              only_new: bool = False) -> dict[str, list[str]]:
     """Append landed batches to their raw tables, stamped with the batch time.
 
-    With ``only_new`` the batches already recorded in the load log are
-    skipped.  Returns the batch ids loaded per dataset.
+    With ``only_new``, files already recorded in the load log are skipped; a
+    file that arrives later in a known batch folder is new.  Returns the batch
+    ids loaded per dataset.
     """
     create_raw_tables(warehouse)
-    done = _loaded_batches(warehouse) if only_new else {}
     loaded: dict[str, list[str]] = {}
     for dataset in landed_folders(spark, landing):
-        ids = [b for b in list_batch_ids(spark, landing, dataset)
-               if b not in done.get(dataset, set())]
-        if not ids:
+        rows = read_batches(spark, landing, dataset)
+        files = {"/".join(f.split("/")[-2:]): f for f in rows.inputFiles()}
+        done = _loaded_files(warehouse, dataset) if only_new else set()
+        new = {key: path for key, path in files.items() if key not in done}
+        if not new:
             continue
-        rows = read_batches(spark, landing, dataset, ids)
+        if len(new) < len(files):
+            rows = read_batches(spark, landing, dataset, files=sorted(new.values()))
         warehouse.append(rows, RAW, dataset)
-        _record(warehouse, dataset, ids)
-        loaded[dataset] = ids
+        _record(warehouse, dataset, new)
+        loaded[dataset] = sorted({key.split("/")[0].partition("=")[2] for key in new})
     return loaded
 
 
-def _loaded_batches(warehouse: Warehouse) -> dict[str, set[str]]:
-    """Batch ids already loaded, per dataset (one small row per hourly batch)."""
+def _loaded_files(warehouse: Warehouse, dataset: str) -> set[str]:
+    """Names of the dataset's files already loaded."""
     if not warehouse.exists(RAW, LOAD_LOG):
-        return {}
-    out: dict[str, set[str]] = {}
-    for row in warehouse.read(RAW, LOAD_LOG).collect():
-        out.setdefault(row["dataset"], set()).add(row["batch_id"])
-    return out
+        return set()
+    log = warehouse.read(RAW, LOAD_LOG).where(F.col("dataset") == dataset)
+    return {row["file"] for row in log.select("file").collect()}
 
 
-def _record(warehouse: Warehouse, dataset: str, batch_ids: list[str]) -> None:
-    log = warehouse.spark.createDataFrame([(dataset, b) for b in batch_ids], LOAD_LOG_SCHEMA)
+def _record(warehouse: Warehouse, dataset: str, files: Iterable[str]) -> None:
+    log = warehouse.spark.createDataFrame([(dataset, f) for f in files], LOAD_LOG_SCHEMA)
     warehouse.append(log, RAW, LOAD_LOG)
 
 

@@ -5,8 +5,10 @@ business schema; the ``batch_id`` folder name comes in as a partition column
 and becomes the rows' ``_loaded_at``.  Every micro-batch is appended to the
 raw table and merged into the staged table.  The stream checkpoint records
 the files already processed, so a restart, or a run with no new files, adds
-nothing; batch ids already recorded in the load log are skipped, so a
-replayed micro-batch does not append its rows twice.
+nothing.  Files are also recorded in the load log, last of all: a run that
+stops before that repeats the micro-batch, which never loses rows.  Raw rows
+that it appended before are then there twice, as after any repeated load, and
+staging keeps one of them.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adpulse.schemas import DATASETS, business_schema, raw_schema
 from adpulse.sources.catalog import RAW, STAGING, Warehouse
-from adpulse.sources.datasets import BATCH_COL, batch_time_of
-from adpulse.sources.loader import LOAD_LOG, LOAD_LOG_SCHEMA, create_raw_tables
+from adpulse.sources.datasets import BATCH_COL, batch_time_of, file_key_of
+from adpulse.sources.loader import LOAD_LOG, create_raw_tables
 from adpulse.session import join_path
 from adpulse.plans.staged_store import staged_name
 from adpulse.streaming.staging_stream import _run, apply_batch, staged_table
@@ -28,13 +30,13 @@ COUNTS_SCHEMA = StructType([StructField("dataset", StringType(), False),
                             StructField("staged_rows", LongType(), False)])
 
 
-def _new_batches(warehouse: Warehouse, dataset: str, batch: DataFrame) -> DataFrame:
-    """Rows of the micro-batch whose batch id is not yet in the load log."""
+def _new_files(warehouse: Warehouse, dataset: str, batch: DataFrame) -> DataFrame:
+    """Rows of the micro-batch whose file is not yet in the load log."""
     if not warehouse.exists(RAW, LOAD_LOG):
         return batch
     done = (warehouse.read(RAW, LOAD_LOG).filter(F.col("dataset") == dataset)
-            .select(F.col("batch_id").alias(BATCH_COL)))
-    return batch.join(done, on=BATCH_COL, how="left_anti")
+            .select("file"))
+    return batch.join(done, on="file", how="left_anti")
 
 
 def ingest_dataset(spark: SparkSession, landing: str, dataset: str, warehouse: Warehouse,
@@ -45,19 +47,18 @@ def ingest_dataset(spark: SparkSession, landing: str, dataset: str, warehouse: W
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(join_path(landing, dataset))
+    stream = reader.parquet(join_path(landing, dataset)).select(
+        "*", file_key_of(F.col("_metadata.file_path")).alias("file"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_batches(warehouse, dataset, batch).checkpoint(eager=True)
-        ids = [r[0] for r in fresh.select(BATCH_COL).distinct().collect()]
-        if not ids:
+        fresh = _new_files(warehouse, dataset, batch).checkpoint(eager=True)
+        if fresh.isEmpty():
             return
         rows = fresh.select(*business_schema(dataset).fieldNames(),
                             batch_time_of(BATCH_COL).alias("_loaded_at"))
         warehouse.append(rows.select(*raw_schema(dataset).fieldNames()), RAW, dataset)
-        log = spark.createDataFrame([(dataset, b) for b in ids], LOAD_LOG_SCHEMA)
-        warehouse.append(log, RAW, LOAD_LOG)
         apply_batch(warehouse, rows, dataset)
+        warehouse.append(fresh.select(F.lit(dataset).alias("dataset"), "file").distinct(), RAW, LOAD_LOG)
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
