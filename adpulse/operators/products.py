@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from adpulse.functions.metrics import (
     MONEY_TYPE,
+    count_sum,
     empty_if_null,
     greatest_load,
     latest_load,
@@ -28,9 +29,14 @@ from adpulse.functions.metrics import (
 from adpulse.schemas import LOADED_AT
 
 
-def _sold(conversions: DataFrame, products: DataFrame) -> DataFrame:
-    """Staged conversions of staged products."""
-    return conversions.join(products.select("product_id"), on="product_id", how="left_semi")
+def _sums(conversions: DataFrame, *keys) -> DataFrame:
+    """Conversions of products reduced to one row per product and the given keys."""
+    return (
+        conversions.filter(F.col("product_id").isNotNull())
+        .groupBy("product_id", *keys)
+        .agg(F.count(F.lit(1)).alias("_count"),
+             F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("_money"), latest_load())
+    )
 
 
 def product_performance(products: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -50,35 +56,47 @@ def product_performance(products: DataFrame, conversions: DataFrame) -> DataFram
     )
 
 
-def _sales_by(rows: DataFrame, keys, count_name: str, revenue_name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
-        money_sum("revenue").alias(revenue_name),
+def _sales_by(sums: DataFrame, keys, count_name: str, revenue_name: str) -> DataFrame:
+    """Add up reduced sales after their product or campaign gave them their keys."""
+    return sums.groupBy(*keys).agg(
+        count_sum("_count").alias(count_name),
+        F.sum("_money").cast(DoubleType()).alias(revenue_name),
         latest_load(),
     )
 
 
 def product_monthly_sales(products: DataFrame, conversions: DataFrame) -> DataFrame:
     """Conversions and revenue per product and calendar month."""
-    return _sales_by(_sold(conversions, products),
-                     ["product_id", month_of("timestamp").alias("month")],
-                     "monthly_conversions", "monthly_revenue")
+    sums = _sums(conversions, month_of("timestamp").alias("month"))
+    return (
+        sums.join(products.select("product_id"), on="product_id", how="left_semi")
+        .select("product_id", "month", F.col("_count").alias("monthly_conversions"),
+                F.col("_money").cast(DoubleType()).alias("monthly_revenue"), LOADED_AT)
+    )
+
+
+def _credited(products: DataFrame, conversions: DataFrame, campaigns: DataFrame,
+              attribute: str, *product_columns: str) -> DataFrame:
+    """Sales per product and campaign, with an attribute of the credited campaign."""
+    return (
+        _sums(conversions.filter(F.col("campaign_id").isNotNull()), "campaign_id")
+        .join(products.select("product_id", *product_columns), on="product_id", how="inner")
+        .join(campaigns.select("campaign_id", attribute), on="campaign_id", how="inner")
+    )
 
 
 def product_channel_sales(products: DataFrame, conversions: DataFrame,
                           campaigns: DataFrame) -> DataFrame:
     """Conversions and revenue per product and channel of the credited campaign."""
-    rows = _sold(conversions, products).join(
-        campaigns.select("campaign_id", "channel"), on="campaign_id", how="inner")
-    return _sales_by(rows, ["product_id", "channel"], "channel_conversions", "channel_revenue")
+    return _sales_by(_credited(products, conversions, campaigns, "channel"),
+                     ["product_id", "channel"], "channel_conversions", "channel_revenue")
 
 
 def product_platform_sales(products: DataFrame, conversions: DataFrame,
                            campaigns_with_platform: DataFrame) -> DataFrame:
     """Conversions and revenue per product and platform of the credited campaign."""
-    rows = _sold(conversions, products).join(
-        campaigns_with_platform.select("campaign_id", "platform"), on="campaign_id", how="inner")
-    return _sales_by(rows, ["product_id", "platform"], "platform_conversions", "platform_revenue")
+    return _sales_by(_credited(products, conversions, campaigns_with_platform, "platform"),
+                     ["product_id", "platform"], "platform_conversions", "platform_revenue")
 
 
 MONTH_DDL = "struct<month:date,monthly_conversions:bigint,monthly_revenue:double>"
@@ -146,29 +164,23 @@ def category_summary(product_perf: DataFrame) -> DataFrame:
     )
 
 
-def _category_rows(products: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Staged conversions of staged products, with the product's category."""
-    return conversions.join(products.select("product_id", "category"), on="product_id",
-                            how="inner")
-
-
 def category_monthly(products: DataFrame, conversions: DataFrame) -> DataFrame:
     """Distinct conversions and revenue per category and calendar month.
 
     Staged conversions hold one row per conversion_id, so counting rows is
     counting distinct conversions, without a distinct aggregate.
     """
-    return _sales_by(_category_rows(products, conversions),
-                     ["category", month_of("timestamp").alias("month")],
+    rows = _sums(conversions, month_of("timestamp").alias("month")).join(
+        products.select("product_id", "category"), on="product_id", how="inner")
+    return _sales_by(rows, ["category", "month"],
                      "monthly_conversions", "monthly_revenue")
 
 
 def category_by_channel(products: DataFrame, conversions: DataFrame,
                         campaigns: DataFrame) -> DataFrame:
     """Distinct conversions and revenue per category and credited channel."""
-    rows = _category_rows(products, conversions).join(
-        campaigns.select("campaign_id", "channel"), on="campaign_id", how="inner")
-    return _sales_by(rows, ["category", "channel"], "channel_conversions", "channel_revenue")
+    return _sales_by(_credited(products, conversions, campaigns, "channel", "category"),
+                     ["category", "channel"], "channel_conversions", "channel_revenue")
 
 
 TOP_DDL = "struct<product_id:string,product_name:string,conversions:bigint,revenue:double>"
