@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import campaign, customers, products, quality, timeseries
+from adpulse.operators import campaign, customers, journeys, products, quality, timeseries
 from adpulse.operators.staging import all_key_violations, stage
 from adpulse.plans import models
 from adpulse.plans.staged_store import store_staged
@@ -294,6 +294,29 @@ def segment_sales(spark, folder):
     return customers.segment_sales(i.users, i.conversions)
 
 
+def campaign_reach(spark, folder):
+    """People each campaign reached, how often, and how many saw no other campaign."""
+    return journeys.campaign_reach(_Inputs(spark, folder).ad_events)
+
+
+def cohort_retention(spark, folder):
+    """Buyers of each first-purchase month who came back, and what they spent."""
+    return journeys.cohort_retention(_Inputs(spark, folder).conversions)
+
+
+def touch_attribution(spark, folder):
+    """First-touch, last-touch and equal-share credit per campaign."""
+    i = _Inputs(spark, folder)
+    return journeys.touch_attribution(i.ad_events, i.conversions)
+
+
+def sales_as_of_purchase(spark, folder):
+    """Sales with the customer, product and campaign as they stood at purchase time."""
+    return journeys.sales_as_of_purchase(
+        staged(spark, folder, "conversions"),
+        *[raw(spark, folder, d) for d in ("users", "products", "campaigns")])
+
+
 def duplicate_loads(spark, folder):
     return quality.duplicate_loads({d: raw(spark, folder, d) for d in DATASETS})
 

@@ -20,21 +20,21 @@ from adpulse.operators import campaign, products, timeseries
 from adpulse.operators.staging import max_loaded_at, stage
 from adpulse.plans import staged_store as store
 from adpulse.plans.staged_store import staged_name
+from adpulse.plans.views import FACT, PLATFORM_DAILY, VIEWS, publish_views
 from adpulse.schemas import DATASETS, LOADED_AT, raw_schema
 from adpulse.sources.catalog import (
+    INTERMEDIATE,
     MARTS_MARKETING,
     MARTS_PRODUCT,
     STAGING,
     WAREHOUSE,
     Warehouse,
 )
-from adpulse.sources.loader import create_raw_tables, load_raw, read_raw
+from adpulse.sources.loader import create_raw_tables, load_raw, loaded_file_count, read_raw
 
-FACT = "campaign_daily_performance"
 CAMPAIGN_PLATFORM = "campaign_platform"
-PLATFORM_DAILY = "campaign_platform_daily"
+PUBLISHED = "_published_files"
 
-VIEWS = ("channel_performance", "platform_performance", "daily_metrics", "product_performance")
 MARKETING_MARTS = ("campaign_insights", "campaign_summary", "channel_metrics",
                    "platform_metrics", "conversion_funnel", "time_series")
 PRODUCT_MARTS = ("product_sales", "category_performance")
@@ -175,12 +175,7 @@ def publish_results(warehouse: Warehouse) -> None:
         campaign.campaign_platform_from_counts(campaigns, warehouse.read(WAREHOUSE, PLATFORM_DAILY)),
         WAREHOUSE, CAMPAIGN_PLATFORM)
 
-    warehouse.publish_view(campaign.channel_performance(campaigns, perf), "channel_performance")
-    warehouse.publish_view(campaign.platform_performance(with_platform, perf),
-                           "platform_performance")
-    warehouse.publish_view(timeseries.daily_metrics(perf), "daily_metrics")
-    warehouse.publish_view(products.product_performance(items, conversions),
-                           "product_performance")
+    publish_views(warehouse)
 
     marts = {
         "campaign_insights": campaign.campaign_insights(perf, campaigns),
@@ -203,7 +198,7 @@ def result_counts(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     rows = [(staged_name(d), warehouse.row_count(STAGING, staged_name(d))) for d in DATASETS]
     rows.append((FACT, warehouse.row_count(WAREHOUSE, FACT)))
-    rows += [(v, spark.table(v).count()) for v in VIEWS]
+    rows += [(v, warehouse.row_count(INTERMEDIATE, v)) for v in VIEWS]
     rows += [(m, warehouse.row_count(MARTS_MARKETING, m)) for m in MARKETING_MARTS]
     rows += [(m, warehouse.row_count(MARTS_PRODUCT, m)) for m in PRODUCT_MARTS]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
@@ -220,9 +215,25 @@ def build_models(warehouse: Warehouse) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, landing: str, warehouse: Warehouse, *,
                       mode: str = "changed_dates") -> DataFrame:
-    """The scheduled job: load new batches, merge staging, refresh the fact, rebuild marts."""
+    """The scheduled job: load new batches, merge staging, refresh the fact, rebuild marts.
+
+    The number of files behind the published results is kept last of all.  A
+    run that finds no other files, and no date left to refresh, has nothing to
+    do; a run that stopped anywhere before is taken up again.
+    """
     load_raw(spark, landing, warehouse, only_new=True)
-    merge_staging(warehouse)
-    refresh_fact(warehouse, mode=mode)
-    publish_results(warehouse)
+    files = loaded_file_count(warehouse)
+    if _published_files(warehouse) != files or store.pending_dates(warehouse):
+        merge_staging(warehouse)
+        refresh_fact(warehouse, mode=mode)
+        publish_results(warehouse)
+        warehouse.replace(spark.range(1).select(F.lit(files).cast("bigint").alias("files")),
+                          WAREHOUSE, PUBLISHED)
     return result_counts(warehouse)
+
+
+def _published_files(warehouse: Warehouse) -> int | None:
+    """Number of landed files that the published results were made from."""
+    stored = warehouse.read_if_exists(WAREHOUSE, PUBLISHED)
+    row = stored.first() if stored is not None else None
+    return row["files"] if row else None

@@ -534,6 +534,71 @@ LAND_BATCHES = "\nUNION ALL\n".join(
     for d in ("users", "products", "campaigns", "ad_events", "conversions"))
 
 
+CAMPAIGN_REACH = _q("""
+SELECT campaign_id, count(*) AS impressions, count(DISTINCT user_id) AS reach,
+       count(*) / count(DISTINCT user_id) AS frequency,
+       count(DISTINCT CASE WHEN campaigns = 1 THEN user_id END) AS exclusive_reach
+FROM (SELECT e.*, s.campaigns FROM stg_ad_events e JOIN (
+        SELECT user_id, count(DISTINCT campaign_id) AS campaigns FROM stg_ad_events
+        WHERE event_type = 'impression' GROUP BY 1) s ON e.user_id = s.user_id
+      WHERE event_type = 'impression' AND campaign_id IS NOT NULL)
+GROUP BY 1
+""")
+
+COHORT_RETENTION = _q("""
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT user_id) AS active_customers,
+       count(*) AS conversions, CAST(sum(CAST(revenue AS DECIMAL(38, 6))) AS DOUBLE) AS revenue,
+       count(DISTINCT user_id) / any_value(cohort_size) AS retention_rate
+FROM (SELECT c.user_id, CAST(date_trunc('month', c."timestamp") AS DATE) AS month, revenue, f.cohort_month,
+             (SELECT count(*) FROM (SELECT min(date_trunc('month', "timestamp")) AS m FROM stg_conversions
+                WHERE user_id IS NOT NULL GROUP BY user_id) WHERE m = f.cohort_month) AS cohort_size
+      FROM stg_conversions c JOIN (
+        SELECT user_id, CAST(date_trunc('month', min("timestamp")) AS DATE) AS cohort_month
+        FROM stg_conversions GROUP BY 1) f ON c.user_id = f.user_id
+      WHERE c."timestamp" IS NOT NULL)
+GROUP BY 1, 2
+""")
+
+# Pairs every conversion with each of its touches, which only small tables allow.
+TOUCH_ATTRIBUTION = _q("""
+SELECT campaign_id, count(*) FILTER (i = 1) AS first_touch_conversions,
+       coalesce(sum(rev) FILTER (i = 1), 0) AS first_touch_revenue,
+       count(*) FILTER (i = n) AS last_touch_conversions,
+       coalesce(sum(rev) FILTER (i = n), 0) AS last_touch_revenue,
+       sum(1 / n) AS linear_conversions, sum(rev / n) AS linear_revenue
+FROM (SELECT t.campaign_id, coalesce(c.revenue, 0) AS rev,
+             row_number() OVER (PARTITION BY c.conversion_id ORDER BY t."timestamp", t.event_id) AS i,
+             count(*) OVER (PARTITION BY c.conversion_id) AS n
+      FROM stg_conversions c LEFT JOIN (
+        SELECT * FROM stg_ad_events
+        WHERE event_type IN ('impression', 'click') AND campaign_id IS NOT NULL) t
+      ON t.user_id = c.user_id AND t."timestamp" <= c."timestamp")
+GROUP BY 1
+""")
+
+
+def _as_of(column: str, table: str, key: str, others: tuple[str, ...]) -> str:
+    """The column's value in the version of the key that held at the time of conversion ``c``."""
+    held = 'coalesce(v._loaded_at <= c."timestamp", true)'
+    ties = ", ".join(f"v.{c} DESC NULLS LAST" for c in others)
+    return (f"(SELECT v.{column} FROM {table} v WHERE v.{key} = c.{key} ORDER BY {held} DESC, "
+            f"CASE WHEN {held} THEN -epoch_us(v._loaded_at) ELSE epoch_us(v._loaded_at) END, "
+            f"{ties} LIMIT 1)")
+
+
+_PRODUCT = ("products", "product_id", ("name", "category", "price"))
+SALES_AS_OF_PURCHASE = _q(f"""
+SELECT conversion_id, "timestamp", user_id,
+       {_as_of("segment", "users", "user_id", ("name", "email", "segment", "signup_date"))} AS segment,
+       product_id, {_as_of("category", *_PRODUCT)} AS category,
+       {_as_of("price", *_PRODUCT)} AS list_price, campaign_id,
+       {_as_of("channel", "campaigns", "campaign_id", ("name", "channel", "start_date", "end_date"))} AS channel,
+       revenue
+FROM stg_conversions c
+""")
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -43,6 +43,29 @@ def join_path(*parts: str) -> str:
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """A session setting that holds for one block of code."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def grouped_listing(spark: SparkSession):
+    """List many small folders in a few tasks per core instead of one task each.
+
+    Landing areas hold thousands of batch folders; a task per folder costs more
+    than the listing itself.
+    """
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(4 * spark.sparkContext.defaultParallelism))
+
+
 def spread_partitioned_writes(spark: SparkSession):
     """Keep enough writer tasks for writes into many partition folders.
 
@@ -52,13 +75,4 @@ def spread_partitioned_writes(spark: SparkSession):
     floor is dropped: partitions are sized from the data over the default
     parallelism, and oversized ones are still split.
     """
-    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "1")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")

@@ -11,15 +11,14 @@ through a reliable checkpoint, which cuts its lineage from the old files.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.session import join_path, spread_partitioned_writes
+from adpulse.session import join_path, setting, spread_partitioned_writes
 
 RAW = "raw"
 STAGING = "staging"
 WAREHOUSE = "warehouse"
+INTERMEDIATE = "intermediate"
 MARTS_MARKETING = "marts_marketing"
 MARTS_PRODUCT = "marts_product"
 
@@ -107,16 +106,6 @@ class Warehouse:
         else:
             df.write.mode("append").format("parquet").saveAsTable(name)
 
-    @contextmanager
-    def _dynamic_overwrite(self):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            yield
-        finally:
-            self.spark.conf.set(key, before)
-
     def replace_partitions(self, df: DataFrame, namespace: str, table: str, *,
                            partition_by: list[str], reads_target: bool = False) -> None:
         """Overwrite only the partitions present in ``df``; create the table if absent."""
@@ -127,7 +116,10 @@ class Warehouse:
             df = df.checkpoint(eager=True)
         name = self.name(namespace, table)
         columns = self.spark.table(name).columns
-        with self._dynamic_overwrite(), spread_partitioned_writes(self.spark):
+        # The frame's own session does the writing: a stream has one of its own.
+        session = df.sparkSession
+        with (setting(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+              spread_partitioned_writes(session)):
             (df.hint("rebalance", *partition_by).select(*columns)
              .write.insertInto(name, overwrite=True))
 
@@ -141,24 +133,29 @@ class Warehouse:
             for v in values)
         self.spark.sql(f"ALTER TABLE {self.name(namespace, table)} DROP IF EXISTS {specs}")
 
-    def publish_view(self, df: DataFrame, view: str) -> DataFrame:
-        """Publish a lazily evaluated result under a session-wide name."""
-        df.createOrReplaceTempView(view)
-        return self.spark.table(_quote(view))
+    def publish_view(self, query: str, namespace: str, view: str) -> DataFrame:
+        """Publish a query over stored tables as a lasting view of the namespace.
+
+        Every session reads it by name, and it follows its tables when they are
+        replaced.  Publishing again replaces the view.
+        """
+        name = self.name(namespace, view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return self.spark.table(name)
 
     def row_count(self, namespace: str, table: str) -> int:
         return self.read(namespace, table).count()
 
 
-def materialize(warehouse: Warehouse, df: DataFrame, name: str, kind: str = "table",
+def materialize(warehouse: Warehouse, result: DataFrame | str, name: str, kind: str = "table",
                 namespace: str = MARTS_MARKETING) -> DataFrame:
     """Publish a result for SQL and dashboard clients and return it read back by name.
 
-    ``kind="table"`` replaces the table in full; ``kind="view"`` publishes a
-    view that always shows the current result.
+    ``kind="table"`` replaces the table in full with a DataFrame; ``kind="view"``
+    takes a SQL query and publishes a view that always shows its current result.
     """
     if kind == "table":
-        return warehouse.replace(df, namespace, name)
+        return warehouse.replace(result, namespace, name)
     if kind == "view":
-        return warehouse.publish_view(df, name)
+        return warehouse.publish_view(result, namespace, name)
     raise ValueError(f"unknown kind {kind!r}; expected 'table' or 'view'")

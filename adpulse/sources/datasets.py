@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import wall_clock
 from adpulse.schemas import LOADED_AT, business_schema, raw_schema
-from adpulse.session import join_path, spread_partitioned_writes
+from adpulse.session import grouped_listing, join_path, spread_partitioned_writes
 
 BATCH_COL = "batch_id"
 
@@ -87,10 +87,11 @@ def land_batches(df: DataFrame, landing: str, dataset: str) -> DataFrame:
 
 def landed_batches(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """Batch folders of a landed dataset with their row counts."""
+    with grouped_listing(spark):
+        rows = (spark.read.schema(business_schema(dataset).add(BATCH_COL, "string"))
+                .parquet(join_path(landing, dataset)))
     return (
-        spark.read.schema(business_schema(dataset).add(BATCH_COL, "string"))
-        .parquet(join_path(landing, dataset))
-        .groupBy(BATCH_COL)
+        rows.groupBy(BATCH_COL)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(dataset).alias("dataset"), BATCH_COL, "row_count")
     )
@@ -126,7 +127,8 @@ def read_batches(spark: SparkSession, landing: str, dataset: str,
     """
     schema = business_schema(dataset).add(BATCH_COL, "string")
     root = join_path(landing, dataset)
-    df = spark.read.schema(schema).option("basePath", root).parquet(*(files or [root]))
+    with grouped_listing(spark):
+        df = spark.read.schema(schema).option("basePath", root).parquet(*(files or [root]))
     if batch_ids is not None:
         df = df.filter(F.col(BATCH_COL).isin(list(batch_ids)))
     return df.select(*business_schema(dataset).fieldNames(),

@@ -78,6 +78,11 @@ def _loaded_files(warehouse: Warehouse, dataset: str) -> set[str]:
     return {row["file"] for row in log.select("file").collect()}
 
 
+def loaded_file_count(warehouse: Warehouse) -> int:
+    """Number of landed files recorded as loaded, over all datasets."""
+    return warehouse.row_count(RAW, LOAD_LOG) if warehouse.exists(RAW, LOAD_LOG) else 0
+
+
 def _record(warehouse: Warehouse, dataset: str, files: Iterable[str]) -> None:
     log = warehouse.spark.createDataFrame([(dataset, f) for f in files], LOAD_LOG_SCHEMA)
     warehouse.append(log, RAW, LOAD_LOG)

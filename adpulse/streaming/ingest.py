@@ -21,7 +21,7 @@ from adpulse.schemas import DATASETS, business_schema, raw_schema
 from adpulse.sources.catalog import RAW, STAGING, Warehouse
 from adpulse.sources.datasets import BATCH_COL, batch_time_of, file_key_of
 from adpulse.sources.loader import LOAD_LOG, create_raw_tables
-from adpulse.session import join_path
+from adpulse.session import grouped_listing, join_path
 from adpulse.plans.staged_store import staged_name
 from adpulse.streaming.staging_stream import _run, apply_batch, staged_table
 
@@ -47,9 +47,6 @@ def ingest_dataset(spark: SparkSession, landing: str, dataset: str, warehouse: W
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(join_path(landing, dataset)).select(
-        "*", file_key_of(F.col("_metadata.file_path")).alias("file"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_files(warehouse, dataset, batch).checkpoint(eager=True)
         if fresh.isEmpty():
@@ -60,10 +57,13 @@ def ingest_dataset(spark: SparkSession, landing: str, dataset: str, warehouse: W
         apply_batch(warehouse, rows, dataset)
         warehouse.append(fresh.select(F.lit(dataset).alias("dataset"), "file").distinct(), RAW, LOAD_LOG)
 
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query, timeout_s)
+    with grouped_listing(spark):
+        stream = reader.parquet(join_path(landing, dataset)).select(
+            "*", file_key_of(F.col("_metadata.file_path")).alias("file"))
+        query = (stream.writeStream.foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        _run(query, timeout_s)
 
 
 def ingest_new_files(spark: SparkSession, landing: str, warehouse: Warehouse,
