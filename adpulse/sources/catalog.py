@@ -2,7 +2,7 @@
 
 A ``Warehouse`` is a root folder plus the namespaces (catalog databases) that
 live under it: ``raw``, ``staging``, ``warehouse`` (the campaign-day fact),
-``marts_marketing`` and ``marts_product``.  Tables are Parquet tables of the
+``intermediate`` (views), ``marts_marketing`` and ``marts_product``.  Tables are Parquet tables of the
 catalog, so SQL and BI clients read them by name.  Writes use only the
 writer API: full replacement, append, and dynamic overwrite of chosen
 partitions.  A result that reads the table it replaces is first written out
