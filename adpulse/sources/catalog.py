@@ -152,10 +152,15 @@ def materialize(warehouse: Warehouse, result: DataFrame | str, name: str, kind:
     """Publish a result for SQL and dashboard clients and return it read back by name.
 
     ``kind="table"`` replaces the table in full with a DataFrame; ``kind="view"``
-    takes a SQL query and publishes a view that always shows its current result.
+    publishes a view that always shows the current result.  A view given as a SQL
+    query lasts and is read by every session; the catalog cannot keep the plan of
+    a DataFrame, so its view belongs to this session alone.
     """
     if kind == "table":
         return warehouse.replace(result, namespace, name)
     if kind == "view":
-        return warehouse.publish_view(result, namespace, name)
+        if isinstance(result, str):
+            return warehouse.publish_view(result, namespace, name)
+        result.createOrReplaceTempView(name)
+        return warehouse.spark.table(_quote(name))
     raise ValueError(f"unknown kind {kind!r}; expected 'table' or 'view'")

@@ -76,3 +76,13 @@ def test_materialize_replaces_in_full(spark, scratch):
     assert [r.x for r in again.collect()] == [1]
     view = materialize(wh, first, "result_view", kind="view")
     assert view.count() == 2
+
+
+def test_view_of_a_query_is_read_by_other_sessions(spark, scratch):
+    wh = Warehouse(spark, scratch, prefix="lasting_")
+    wh.replace(spark.range(2), "marts_marketing", "numbers")
+    table = wh.name("marts_marketing", "numbers")
+    materialize(wh, f"SELECT id FROM {table}", "shown", kind="view", namespace="marts_marketing")
+    wh.replace(spark.range(5), "marts_marketing", "numbers")
+    other = Warehouse(spark.newSession(), scratch, prefix="lasting_")
+    assert other.read("marts_marketing", "shown").count() == 5
