@@ -30,7 +30,15 @@ from adpulse.sources.catalog import (
     WAREHOUSE,
     Warehouse,
 )
-from adpulse.sources.loader import create_raw_tables, load_raw, loaded_file_count, read_raw
+from adpulse.sources.loader import (
+    MERGED,
+    create_raw_tables,
+    load_raw,
+    loaded_file_count,
+    read_raw,
+    record_step,
+    unmerged_loads,
+)
 
 CAMPAIGN_PLATFORM = "campaign_platform"
 PUBLISHED = "_published_files"
@@ -52,7 +60,9 @@ def staged(warehouse: Warehouse, dataset: str) -> DataFrame:
 def build_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
     """Store the current version of every key of the datasets, in full."""
     for dataset in datasets:
+        loads = unmerged_loads(warehouse, dataset)
         store.store_staged(warehouse, stage(read_raw(warehouse, dataset), dataset), dataset)
+        record_step(warehouse, dataset, loads, MERGED)
 
 
 def merge_staged(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFrame:
@@ -77,9 +87,19 @@ def merge_staged(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFram
 
 
 def merge_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
-    """Merge every dataset's new raw rows into its staged table."""
+    """Merge the loads not merged yet into the staged tables, however old their rows are.
+
+    A load counts as merged once its staged table is complete.  Merging it again
+    after a stop changes nothing, since the newest version of a key always wins.
+    """
     for dataset in datasets:
-        merge_staged(warehouse, read_raw(warehouse, dataset), dataset)
+        loads = unmerged_loads(warehouse, dataset)
+        if not warehouse.exists(STAGING, staged_name(dataset)):
+            store.merge_latest(warehouse, read_raw(warehouse, dataset), dataset)
+        elif loads:
+            store.merge_latest(warehouse, read_raw(warehouse, dataset, loads), dataset,
+                               keep_newer_stored=True)
+        record_step(warehouse, dataset, loads, MERGED)
 
 
 # ---------------------------------------------------------------- the fact
@@ -108,7 +128,7 @@ def refresh_fact(warehouse: Warehouse, mode: str = "changed_dates") -> DataFrame
     rebuild.  ``new_dates`` only appends dates after the fact's greatest date;
     earlier dates keep their old figures.
     """
-    if not warehouse.exists(WAREHOUSE, FACT):
+    if not (warehouse.exists(WAREHOUSE, FACT) and warehouse.exists(WAREHOUSE, PLATFORM_DAILY)):
         return build_fact(warehouse)
     if mode not in ("new_dates", "changed_dates"):
         raise ValueError(f"unknown refresh mode {mode!r}")
@@ -156,9 +176,11 @@ def replace_platform_dates(warehouse: Warehouse, dates: list) -> None:
 def _append_new_dates(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.read(WAREHOUSE, FACT)
     newest = stored.agg(F.max("date")).first()[0]
-    fresh = _fact_from(staged(warehouse, "ad_events"), staged(warehouse, "conversions"))
+    events, conversions = (warehouse.read(STAGING, staged_name(d)) for d in ("ad_events", "conversions"))
     if newest is not None:
-        fresh = fresh.filter(F.col("date") > F.lit(newest))
+        later = F.col(store.PART) > F.lit(newest)
+        events, conversions = events.filter(later), conversions.filter(later)
+    fresh = _fact_from(events.drop(store.PART), conversions.drop(store.PART))
     warehouse.append(fresh.select(*stored.columns), WAREHOUSE, FACT)
     return warehouse.read(WAREHOUSE, FACT)
 

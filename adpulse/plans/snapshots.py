@@ -24,7 +24,7 @@ def upsert_into(warehouse: Warehouse, batch: DataFrame, dataset: str,
     latest = stage(batch, dataset)
     stored = warehouse.read_if_exists(namespace, dataset)
     merged = latest if stored is None else upsert(stored, latest, key_of(dataset))
-    return warehouse.replace(merged, namespace, dataset, reads_target=True)
+    return warehouse.replace(merged, namespace, dataset)
 
 
 def load_latest_snapshots(spark: SparkSession, landing: str, warehouse: Warehouse,

@@ -58,9 +58,9 @@ def store_staged(warehouse: Warehouse, df: DataFrame, dataset: str) -> DataFrame
     columns = raw_schema(dataset).fieldNames()
     if is_dated(dataset):
         warehouse.replace(_with_part(df.select(*columns)), STAGING, staged_name(dataset),
-                          partition_by=[PART], reads_target=True)
+                          partition_by=[PART])
     else:
-        warehouse.replace(df.select(*columns), STAGING, staged_name(dataset), reads_target=True)
+        warehouse.replace(df.select(*columns), STAGING, staged_name(dataset))
     return read_staged(warehouse, dataset)
 
 

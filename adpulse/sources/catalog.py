@@ -5,12 +5,13 @@ live under it: ``raw``, ``staging``, ``warehouse`` (the campaign-day fact),
 ``intermediate`` (views), ``marts_marketing`` and ``marts_product``.  Tables are Parquet tables of the
 catalog, so SQL and BI clients read them by name.  Writes use only the
 writer API: full replacement, append, and dynamic overwrite of chosen
-partitions.  A result that reads the table it replaces is first written out
-through a reliable checkpoint, which cuts its lineage from the old files.
+partitions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.session import join_path, setting, spread_partitioned_writes
@@ -71,31 +72,31 @@ class Warehouse:
         return self.read(namespace, table) if self.exists(namespace, table) else None
 
     def replace(self, df: DataFrame, namespace: str, table: str, *,
-                partition_by: list[str] | None = None, reads_target: bool = False) -> DataFrame:
+                partition_by: list[str] | None = None) -> DataFrame:
         """Replace a table's contents in full and return the stored table.
 
-        An unpartitioned table is written beside the old one, which stays as
-        it is until the new one is complete.
+        The new contents are written beside the old table, which stays as it is
+        until they are complete; ``df`` may therefore read the table it replaces.
+        Each write has a name of its own, so what a killed run leaves behind
+        never stands in the way of the next one.
         """
-        if not partition_by and self.exists(namespace, table):
-            new = self.name(namespace, f"{table}__new")
-            df.write.mode("overwrite").format("parquet").saveAsTable(new)
-            old = self.name(namespace, table)
-            self.spark.sql(f"DROP TABLE {old}")
-            self.spark.sql(f"ALTER TABLE {new} RENAME TO {old}")
-            return self.read(namespace, table).select(*df.columns)
-        if reads_target and self.exists(namespace, table):
-            df = df.checkpoint(eager=True)
         columns = df.columns
         if partition_by:
             # Few files per partition value; adaptive execution splits a
             # partition value that holds too many rows over several tasks.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        target = self.name(namespace, table)
+        fresh = self.name(namespace, f"{table}__{uuid.uuid4().hex[:12]}")
         with spread_partitioned_writes(self.spark):
-            writer.saveAsTable(self.name(namespace, table))
+            writer.saveAsTable(fresh)
+        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
+        if partition_by:
+            # The catalog keeps a path for each partition, which the renaming moved.
+            self.spark.sql(f"MSCK REPAIR TABLE {target} SYNC PARTITIONS")
         return self.read(namespace, table).select(*columns)
 
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
@@ -107,21 +108,25 @@ class Warehouse:
             df.write.mode("append").format("parquet").saveAsTable(name)
 
     def replace_partitions(self, df: DataFrame, namespace: str, table: str, *,
-                           partition_by: list[str], reads_target: bool = False) -> None:
-        """Overwrite only the partitions present in ``df``; create the table if absent."""
+                           partition_by: list[str], gather: bool = True) -> None:
+        """Overwrite only the partitions present in ``df``; create the table if absent.
+
+        ``gather`` brings the rows of a partition together first, for few files
+        each.  Without it, tasks write the rows they hold, which suits a frame
+        of one partition.
+        """
         if not self.exists(namespace, table):
             self.replace(df, namespace, table, partition_by=partition_by)
             return
-        if reads_target:
-            df = df.checkpoint(eager=True)
         name = self.name(namespace, table)
         columns = self.spark.table(name).columns
         # The frame's own session does the writing: a stream has one of its own.
         session = df.sparkSession
         with (setting(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
               spread_partitioned_writes(session)):
-            (df.hint("rebalance", *partition_by).select(*columns)
-             .write.insertInto(name, overwrite=True))
+            if gather:
+                df = df.hint("rebalance", *partition_by)
+            df.select(*columns).write.insertInto(name, overwrite=True)
 
     def drop_partitions(self, namespace: str, table: str, column: str, values) -> None:
         """Remove whole partitions, for keys that no longer hold any row."""

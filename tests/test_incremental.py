@@ -12,7 +12,7 @@ from adpulse.schemas import raw_schema
 from adpulse.session import join_path
 from adpulse.sources import datasets
 from adpulse.sources.catalog import RAW, STAGING, WAREHOUSE, Warehouse
-from adpulse.sources.loader import load_raw
+from adpulse.sources.loader import load_raw, store_load
 from adpulse.streaming import ingest, staging_stream
 from tests import fixtures
 
@@ -76,13 +76,13 @@ def test_refresh_fact_changed_dates_equals_full_rebuild(spark, scratch):
     wh = Warehouse(spark, join_path(scratch, "wh"), prefix="chg_")
     for name in ("ad_events", "conversions"):
         df = spark.createDataFrame(rows[name], raw_schema(name))
-        wh.replace(df.filter(F.col("_loaded_at") == F.lit(fixtures.L1)), RAW, name)
+        store_load(wh, df.filter(F.col("_loaded_at") == F.lit(fixtures.L1)), name, "first")
     models.build_staging(wh, ("ad_events", "conversions"))
     models.build_fact(wh)
     assert dt.date(2024, 3, 5) in {r["date"] for r in wh.read(WAREHOUSE, models.FACT).collect()}
     for name in ("ad_events", "conversions"):
         df = spark.createDataFrame(rows[name], raw_schema(name))
-        wh.append(df.filter(F.col("_loaded_at") == F.lit(fixtures.L2)), RAW, name)
+        store_load(wh, df.filter(F.col("_loaded_at") == F.lit(fixtures.L2)), name, "second")
     models.merge_staging(wh, ("ad_events", "conversions"))
     fact = models.refresh_fact(wh, "changed_dates").select(*models.campaign.FACT_COLUMNS)
     full = models.campaign.campaign_daily_performance(
