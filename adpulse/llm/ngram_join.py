@@ -1,16 +1,17 @@
-"""Groups documents whose sets of word 4-grams are nearly equal.
+"""Groups documents whose sets of word n-grams are nearly equal.
 
-Two documents link if the Jaccard similarity of their sets is at least 0.85.
+Two documents link if the Jaccard similarity of their sets is high enough; by
+default the sets hold 4-grams and the similarity is at least 0.85.
 
 1. Documents with equal sets become one, so exact copies are never compared.
-2. The 4-grams are hashed into 64 groups, and the counts per group make a set
+2. The n-grams are hashed into 64 groups, and the counts per group make a set
    a point.  The overlap of two sets is at most the sum, over the groups, of
    the smaller count.  Points are searched in an R-tree: a node keeps its
    points' largest counts, and is skipped if even those cannot reach the
    overlap needed.
 3. Trees are built over blocks of documents that agree on three minimum
-   hashes.  There are 26 such blocks per document; a pair at the threshold
-   misses all of them with a probability of 2e-11.
+   hashes.  Each document has so many such blocks that a pair at the threshold
+   misses all of them with a probability of 2e-11 at most.
 4. What the trees could not rule out is compared exactly.
 
 In a block or group only what is not yet connected is searched, so thousands
@@ -19,6 +20,7 @@ of near copies cost about one comparison each rather than one per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,7 +36,8 @@ WORDS = 4
 #: Similarity in per cent.
 SIMILAR = 85
 GROUPS = 64
-BLOCKS, HASHES = 26, 3
+#: Minimum hashes per block, and the chance that a pair at the threshold shares no block.
+HASHES, MISSED = 3, 2e-11
 LEAF = 32
 #: Larger blocks are not searched but taken as one candidate group.
 MAX_BLOCK = 20_000
@@ -43,34 +46,47 @@ MAX_SETS = 10_000
 #: Stands for a NULL id: behind all others.
 NO_ID = 2**63 - 1
 
-_FACTORS = np.random.default_rng(11).integers(0, 2**63, BLOCKS * HASHES + WORDS, np.uint64) \
-    * np.uint64(2) + np.uint64(1)
 
+def _factors(seed: int, count: int) -> np.ndarray:
+    """Random odd numbers."""
+    return np.random.default_rng(seed).integers(0, 2**63, count, np.uint64) * np.uint64(2) + np.uint64(1)
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct 4-gram hashes of each text; a shorter text is one n-gram by itself."""
+
+_SET_FACTORS = _factors(11, 2)
+
+
+def block_count(similar: int) -> int:
+    """Blocks per document for a similarity in per cent."""
+    alike = (similar / 100) ** HASHES
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+
+
+def shingle_sets(texts: pa.Array, width: int = WORDS) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram by itself."""
     data, offsets = text_bytes(texts)
+    factors = _factors(12, width)
     for a, b in text_chunks(offsets):
         own = offsets[a:b + 1] - offsets[a]
         part = data[offsets[a]:offsets[b]]
         starts, ends, before = word_places(part, own)
         words = mixed_bits(PrefixHashes(part, fold_case=True).of(starts, ends)
                            + (ends - starts).astype(np.uint64))
-        last = max(0, len(words) - WORDS + 1)
+        last = max(0, len(words) - width + 1)
         grams = np.zeros(last, np.uint64)
-        for k in range(WORDS):
-            grams += words[k:last + k] * _FACTORS[k]
+        for k in range(width):
+            grams += words[k:last + k] * factors[k]
         grams = mixed_bits(grams)
         for start, end in zip(before[:-1], before[1:]):
-            if end - start >= WORDS:
-                yield np.unique(grams[start:end - WORDS + 1])
+            if end - start >= width:
+                yield np.unique(grams[start:end - width + 1])
             else:
-                short = words[start:end] * _FACTORS[:end - start]
+                short = words[start:end] * factors[:end - start]
                 yield mixed_bits(short.sum(keepdims=True, dtype=np.uint64)) if end > start else short
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], width: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """Per document: size and hashes of its set, its point and the keys of its blocks."""
+    factors = _factors(13, blocks * HASHES)
     for batch in batches:
         ids = batch.column(0)
         rows, sets = [], []
@@ -80,12 +96,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             every = np.concatenate(sets)
             starts = (np.cumsum(sizes) - sizes)[sizes > 0]
             hashes = np.zeros((len(sets), 2), np.uint64)
-            keys = np.zeros((len(sets), BLOCKS), np.uint64)
+            keys = np.zeros((len(sets), blocks), np.uint64)
             if len(starts):
                 for k in range(2):
-                    hashes[sizes > 0, k] = np.add.reduceat(mixed_bits(every ^ _FACTORS[k]), starts)
-                for k in range(BLOCKS * HASHES):
-                    least = np.minimum.reduceat(every * _FACTORS[WORDS + k], starts)
+                    hashes[sizes > 0, k] = np.add.reduceat(mixed_bits(every ^ _SET_FACTORS[k]), starts)
+                for k in range(blocks * HASHES):
+                    least = np.minimum.reduceat(every * factors[k], starts)
                     keys[sizes > 0, k // HASHES] += mixed_bits(least + np.uint64(k))
             row = np.repeat(np.arange(len(sets)), sizes)
             points = np.bincount(row * GROUPS + (every >> np.uint64(58)).astype(np.int64),
@@ -97,7 +113,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "n", "h1", "h2", "point", "blocks"])
 
         total = 0
-        for row, own in enumerate(shingle_sets(batch.column(1))):
+        for row, own in enumerate(shingle_sets(batch.column(1), width)):
             rows.append(row)
             sets.append(own)
             total += len(own)
@@ -120,19 +136,19 @@ class CountTree:
         self.most = np.maximum.reduceat(self.points, leaves)
         self.smallest = self.sizes[self.order][leaves]
 
-    def search(self, point: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    def search(self, point: np.ndarray, wanted: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
         """Those of the ``wanted`` (a mask) whose overlap with ``point`` may reach the threshold."""
         size = point.sum()
-        open_leaves = _may_link(np.minimum(self.most, point).sum(1), size, self.smallest)
+        open_leaves = _may_link(np.minimum(self.most, point).sum(1), size, self.smallest, similar)
         inside = np.repeat(open_leaves, LEAF)[:len(self.order)] & wanted[self.order]
         at = np.flatnonzero(inside)
         found = self.order[at]
-        return found[_may_link(np.minimum(self.points[at], point).sum(1), size, self.sizes[found])]
+        return found[_may_link(np.minimum(self.points[at], point).sum(1), size, self.sizes[found], similar)]
 
 
-def _may_link(overlap: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+def _may_link(overlap: np.ndarray, size: int, sizes: np.ndarray, similar: int) -> np.ndarray:
     """Whether sets of these sizes, sharing so many elements, are similar enough."""
-    return (100 + SIMILAR) * overlap.astype(np.int64) >= SIMILAR * (size + sizes.astype(np.int64))
+    return (100 + similar) * overlap.astype(np.int64) >= similar * (size + sizes.astype(np.int64))
 
 
 def _spread(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -156,16 +172,16 @@ def _tied(ids: np.ndarray, group: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(ids[group[rows]])], ["a", "b"])
 
 
-def _search_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
+def _search_block(block: pa.Table, similar: int) -> Iterator[pa.RecordBatch]:
     ids = block.column("id").to_numpy()
     if len(ids) < 2:
         return
     points = np.frombuffer(b"".join(block.column("point").to_pylist()), "<u4").reshape(-1, GROUPS)
     tree = CountTree(points.astype(np.int32))
-    yield from _tied(ids, _spread(len(ids), lambda row, left: tree.search(points[row], left)))
+    yield from _tied(ids, _spread(len(ids), lambda row, left: tree.search(points[row], left, similar)))
 
 
-def _compare_sets(place: pa.Table) -> Iterator[pa.RecordBatch]:
+def _compare_sets(place: pa.Table, similar: int) -> Iterator[pa.RecordBatch]:
     """Exact links among the sets that meet in one place."""
     ids = place.column("id").to_numpy()
     sets = [np.frombuffer(s, "<u8") for s in place.column("shingles").to_pylist()]
@@ -185,17 +201,17 @@ def _compare_sets(place: pa.Table) -> Iterator[pa.RecordBatch]:
         shared = np.add.reduceat(marked[state["every"]], state["starts"], dtype=np.int64)
         marked[own] = False
         rows = state["rows"]
-        return rows[left[rows] & _may_link(shared, sizes[row], sizes[rows])]
+        return rows[left[rows] & _may_link(shared, sizes[row], sizes[rows], similar)]
 
     yield from _tied(ids, _spread(len(ids), linked))
 
 
-def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidate_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         same = batch.column("h1").to_numpy()
         rows, found = [], []
-        for row, own in enumerate(shingle_sets(batch.column("text"))):
-            own_hash = mixed_bits(own ^ _FACTORS[0]).sum(dtype=np.uint64).astype(np.int64)
+        for row, own in enumerate(shingle_sets(batch.column("text"), width)):
+            own_hash = mixed_bits(own ^ _SET_FACTORS[0]).sum(dtype=np.uint64).astype(np.int64)
             if own_hash == same[row]:
                 rows.append(row)
                 found.append(own.astype("<u8").tobytes())
@@ -205,15 +221,17 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["id", "component", "shingles"])
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
+def near_groups(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR) -> DataFrame:
     """n_shingles and component_id (the smallest id reachable by links) per document.
 
+    Sets hold n-grams of ``width`` words, and link if ``similar`` per cent alike.
     Texts without words link with nothing.  A NULL id counts as larger than
     any other; rows that share an id are one document where groups are joined.
     """
     node = F.coalesce("doc_id", F.lit(NO_ID))
     all_docs = written(docs.select(node.alias("id"), "text").mapInArrow(
-        _signatures, "id long, n long, h1 long, h2 long, point binary, blocks array<long>"), "ngrams")
+        lambda batches: _signatures(batches, width, block_count(similar)),
+        "id long, n long, h1 long, h2 long, point binary, blocks array<long>"), "ngrams")
     same_set = ["h1", "h2"]
     first = F.min_by(F.struct("point", "blocks"), "id")
     distinct = written(all_docs.where("n > 0").groupBy(*same_set).agg(
@@ -223,16 +241,16 @@ def near_groups(docs: DataFrame) -> DataFrame:
     members = blocks.join(shared, "block")
     small = map_groups(
         members.where(F.col("count") <= MAX_BLOCK).select("id", "block")
-        .join(distinct.select("id", "point"), "id"), "block", _search_block, "a long, b long")
+        .join(distinct.select("id", "point"), "id"), "block", lambda block: _search_block(block, similar), "a long, b long")
     large = members.where(F.col("count") > MAX_BLOCK)
     whole = large.join(large.groupBy("block").agg(F.min("id").alias("b")), "block").select(
         F.col("id").alias("a"), "b")
     candidates = connected(small.union(whole), "candidates").join(
         distinct.select("id", "h1"), "id")
     sets = docs.select(node.alias("id"), "text").join(candidates, "id").mapInArrow(
-        _candidate_sets, "id long, component long, shingles binary")
-    links = map_groups(in_chunk_pairs(sets, "component", MAX_SETS), "_place", _compare_sets,
-                       "a long, b long")
+        lambda batches: _candidate_sets(batches, width), "id long, component long, shingles binary")
+    links = map_groups(in_chunk_pairs(sets, "component", MAX_SETS), "_place",
+                       lambda place: _compare_sets(place, similar), "a long, b long")
     groups = connected(links, "links")
     of_set = distinct.select(*same_set, "id").join(groups, "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component"))
@@ -242,7 +260,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         F.nullif(F.coalesce("component", "id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR) -> DataFrame:
     """The documents without those that have a near copy with a smaller id."""
-    copies = near_groups(docs).where("component_id <> doc_id").select("doc_id")
+    copies = near_groups(docs, width, similar).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

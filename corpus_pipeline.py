@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.llm import line_dedup, mixing, ngram_join, packing, quality
 from adpulse.llm.storage import read_table, written
 
+#: Near copies share at least so many per cent of their n-grams of so many words.
+COPY_WORDS, COPY_SIMILAR = 5, 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
@@ -24,7 +27,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return ngram_join.keep_one_of_each(docs)
+    return ngram_join.keep_one_of_each(docs, COPY_WORDS, COPY_SIMILAR)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from adpulse.llm import (embedding_dedup, language_id, license_scan, line_dedup, mixing, ngram_join,
                          packing, quality, suffix_dedup, toxicity)
 
@@ -89,6 +90,17 @@ def test_near_groups(docs, rows):
     assert kept == {i for i in sets if groups[i] == i}
 
 
+def test_pipeline_drops_copies_with_a_fifth_added(spark):
+    """The words are made up for the test."""
+    text = " ".join(f"w{k}" for k in range(84))
+    longer = text + "".join(f" more{k}" for k in range(20))
+    other = text + "".join(f" else{k}" for k in range(24))
+    docs = spark.createDataFrame([(1, text), (2, longer), (3, "a b c d e f"), (4, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 4]
+    assert ngram_join.keep_one_of_each(docs).count() == 4
+
+
 def test_count_tree_finds_all_that_may_link():
     points = np.random.default_rng(0).integers(0, 6, (200, ngram_join.GROUPS)).astype(np.int32)
     points[100:] = points[:100]
