@@ -9,8 +9,10 @@ then shares a source's blocks among its shards.  Within a shard, documents
 stand in a seeded order and the blocks are taken from its start, so a draw
 cuts one document at most; a shard with more blocks than words is repeated.
 
-A shard holds a bounded number of words, so the hottest source only has more
-shards, and no task sees more than one shard's row of numbers per document.
+A source has as many shards as its own size needs: a small one is a single
+shard, and the hottest one only has more shards.  No task sees more than one
+shard's row of numbers per document.  What a full shard cannot take goes to the
+source's other shards.
 """
 
 from __future__ import annotations
@@ -80,6 +82,26 @@ def apportion(cells: DataFrame, claim: str, seats: Column, within: list[str],
         (F.first("_sure") + won).cast("long").alias("seats"))
 
 
+def _shard_takes(cells: DataFrame, quotas: DataFrame, cell_count: int, shard_words: int) -> DataFrame:
+    """The shard of each cell of a source, with the shard's size and the words taken from it."""
+    known = cells.join(quotas, cells["source"].eqNullSafe(quotas["source"])).drop(quotas["source"])
+    own = F.least(F.lit(cell_count), F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words)))
+    placed = known.withColumn("shard", F.floor(F.col("cell") * own / cell_count))
+    shards = placed.groupBy("source", "shard", *[c for c in quotas.columns if c != "source"]).agg(
+        F.sum("cell_size").alias("shard_size"))
+    most = MAX_REPEATS * F.col("shard_size")
+    first = apportion(shards, "shard_size", F.col("blocks"), ["source"], ["shard"]).withColumn(
+        "first", F.least(F.col("seats") * F.col("block"), most)).withColumn("room", most - F.col("first"))
+    source = Window.partitionBy("source")
+    before = F.sum("room").over(source.orderBy("shard").rowsBetween(
+        Window.unboundedPreceding, 0)) - F.col("room")
+    left = F.col("blocks") * F.col("block") - F.sum("first").over(source)
+    takes = first.withColumn("take", F.col("first") + F.greatest(F.lit(0), F.least("room", left - before)))
+    p, t = placed.select("source", "cell", "shard").alias("p"), takes.alias("t")
+    return p.join(t, F.col("p.source").eqNullSafe(F.col("t.source")) & (F.col("p.shard") == F.col("t.shard"))) \
+        .select("p.*", "t.source_size", "t.target", "t.shard_size", "t.take")
+
+
 def allocate(docs: DataFrame, seed: int = 0, shard_words: int = SHARD_WORDS) -> DataFrame:
     """What the mix takes of each document.
 
@@ -92,22 +114,18 @@ def allocate(docs: DataFrame, seed: int = 0, shard_words: int = SHARD_WORDS) ->
         text_key(F.col("doc_id"), F.col("text")).alias("_key"), "doc_id", "source",
         F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, math.ceil(total / shard_words))
-    dealt = sizes.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(shards)))
+    # Documents are dealt to cells, which are then put together to shards by source.
+    count = max(1, math.ceil(total / shard_words))
+    dealt = sizes.withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(count)))
     targets = source_targets(sizes)
     quotas = apportion(
         targets, "target", F.round(F.sum("target").over(Window.partitionBy()) / F.col("block"))
         .cast("long"), [], ["source"]).withColumnRenamed("seats", "blocks")
-    cells = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
-    of_source = cells["source"].eqNullSafe(quotas["source"])
-    shared = apportion(
-        cells.join(quotas, of_source).drop(quotas["source"]), "shard_size", F.col("blocks"),
-        ["source"], ["shard"]).withColumn("take", F.least(
-            F.col("seats") * F.col("block"), MAX_REPEATS * F.col("shard_size")))
-    s, d = shared.alias("s"), dealt.alias("d")
+    cells = dealt.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
+    s, d = _shard_takes(cells, quotas, count, shard_words).alias("s"), dealt.alias("d")
     rows = d.join(s, F.col("d.source").eqNullSafe(F.col("s.source"))
-                  & (F.col("d.shard") == F.col("s.shard"))).select(
-        "d.*", "s.source_size", "s.target", "s.shard_size", "s.take")
+                  & (F.col("d.cell") == F.col("s.cell"))).select(
+        "d.*", "s.shard", "s.source_size", "s.target", "s.shard_size", "s.take")
     in_order = Window.partitionBy("source", "shard").orderBy(
         F.xxhash64(F.lit(seed + 1), "_key"), "_key")
     start = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

@@ -167,6 +167,17 @@ def test_mixing_meets_targets(docs, rows):
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mix_report(docs.repartition(5)).collect()))
 
 
+def test_small_sources_meet_targets_in_large_corpora(spark):
+    """The texts are made up: one source is small, the other needs many shards."""
+    rnd = random.Random(2)
+    rows = [(i, "w " * rnd.randint(5, 40), "b" if i < 200 else "a") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.allocate(docs, shard_words=500).collect()
+    for own in ([r for r in found if r.doc_id < 200], [r for r in found if r.doc_id >= 200]):
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * own[0].target
+        assert all(r.taken <= 3 * r.size for r in own)
+
+
 def test_apportion_deals_by_highest_quotient(spark):
     claims = {"a": 53.0, "b": 24.0, "c": 16.0, "d": 7.0}
     seats = dict.fromkeys(claims, 0)
