@@ -222,6 +222,21 @@ def test_embeddings(spark):
     assert {r.vec_id: tuple(r)[1:] for r in found.collect()} == expected
 
 
+def test_embeddings_that_crowd_in_one_direction(spark):
+    """Many vectors lie between two near ones; links of the paired ones are as by brute force."""
+    rnd = np.random.default_rng(8)
+    crowd = 1.7 * np.ones(64) + rnd.normal(size=(20000, 64))
+    crowd /= np.linalg.norm(crowd, axis=1, keepdims=True)
+    side = rnd.normal(size=(400, 64))
+    side -= (side * crowd[:400]).sum(1, keepdims=True) * crowd[:400]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    unit = np.concatenate([crowd, 0.905 * crowd[:400] + math.sqrt(1 - 0.905**2) * side])
+    expected = (unit[:400] @ unit.T >= 0.9).sum(1) - 1
+    found = embedding_dedup.near_vectors(spark.createDataFrame(
+        list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")).where("vec_id < 400")
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate(expected.tolist()))
+
+
 def test_quality_counts_and_verdict(docs, rows):
     found = {r.doc_id: r for r in quality.quality_report(docs).collect()}
     for i, text, *_ in rows:
