@@ -261,6 +261,14 @@ def near_groups(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR) ->
 
 
 def keep_one_of_each(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR) -> DataFrame:
-    """The documents without those that have a near copy with a smaller id."""
-    copies = near_groups(docs, width, similar).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group: the one with the smallest id, and one row where rows share it.
+
+    A NULL id counts as larger than any other.  Texts without words all stay.
+    """
+    # Rows are told apart by numbers of their own, written so that they hold.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width, similar)
+    ids = rows.select("_row", F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"))
+    first = groups.withColumnRenamed("doc_id", "_row").join(ids, "_row").groupBy("component_id").agg(
+        F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

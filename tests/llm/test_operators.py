@@ -101,6 +101,14 @@ def test_pipeline_drops_copies_with_a_fifth_added(spark):
     assert ngram_join.keep_one_of_each(docs).count() == 4
 
 
+def test_one_copy_stays_without_ids_of_their_own(spark):
+    rows = [(None, "a b c d e"), (None, "a b c d e"), (7, "f g h i j"), (7, "f g h i j"), (7, "k l m n o"),
+            (None, "p q r s t"), (9, "p q r s t"), (8, "p q r s t")]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [
+        ("a b c d e", None), ("f g h i j", 7), ("k l m n o", 7), ("p q r s t", 8)]
+
+
 def test_count_tree_finds_all_that_may_link():
     points = np.random.default_rng(0).integers(0, 6, (200, ngram_join.GROUPS)).astype(np.int32)
     points[100:] = points[:100]
