@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm import (embedding_dedup, language_id, license_scan, line_dedup, mixing, ngram_join,
-                         packing, quality, suffix_dedup, toxicity)
+                         packing, quality, ranked_search, suffix_dedup, toxicity)
 from adpulse.llm.storage import read_table
 
 
@@ -58,3 +58,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in each document."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"),
+                                read_table(spark, folder, "benchmark"))
