@@ -13,7 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import campaign, customers, journeys, products, quality, timeseries
+from adpulse.operators import (
+    baskets,
+    campaign,
+    customers,
+    identity,
+    journeys,
+    products,
+    quality,
+    removal,
+    timeseries,
+)
 from adpulse.operators.staging import all_key_violations, stage
 from adpulse.plans import models
 from adpulse.plans.staged_store import store_staged
@@ -317,6 +327,23 @@ def sales_as_of_purchase(spark, folder):
         *[raw(spark, folder, d) for d in ("users", "products", "campaigns")])
 
 
+def resolve_customers(spark, folder):
+    """The person behind each customer account, by shared email addresses."""
+    return identity.resolve_customers(raw(spark, folder, "users"))
+
+
+def bought_together(spark, folder):
+    """The ten products that share the most customers with each product."""
+    i = _Inputs(spark, folder)
+    return baskets.bought_together(i.products, i.conversions)
+
+
+def channel_removal_effect(spark, folder):
+    """Conversions that would be lost without each channel."""
+    i = _Inputs(spark, folder)
+    return removal.channel_removal_effect(i.campaigns, i.ad_events, i.conversions)
+
+
 def duplicate_loads(spark, folder):
     return quality.duplicate_loads({d: raw(spark, folder, d) for d in DATASETS})
 

@@ -599,6 +599,30 @@ FROM stg_conversions c
 """)
 
 
+RESOLVE_CUSTOMERS = r"""
+WITH RECURSIVE
+used AS (SELECT DISTINCT user_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                            'abcdefghijklmnopqrstuvwxyz') AS email FROM users),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM used a JOIN used b USING (email) WHERE email <> ''),
+reach AS (SELECT DISTINCT user_id AS a, user_id AS b FROM used
+          UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+people AS (SELECT a AS user_id, min(b) AS person_id, count(*) AS account_count FROM reach GROUP BY a)
+SELECT user_id, person_id, account_count FROM people
+"""
+
+BOUGHT_TOGETHER = _q("""
+, bought AS (SELECT DISTINCT user_id, product_id FROM stg_conversions
+             WHERE user_id IS NOT NULL AND product_id IN (SELECT product_id FROM stg_products)),
+pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS common_customers
+          FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id
+             ORDER BY common_customers DESC, other_product_id) AS INT) AS rank FROM pairs)
+SELECT product_id, rank, other_product_id, common_customers,
+       common_customers / (SELECT count(*) FROM bought b WHERE b.product_id = r.product_id) AS share
+FROM ranked r WHERE rank <= 10
+""")
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""
     return {name.lower(): sql for name, sql in globals().items()

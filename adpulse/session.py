@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,20 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    The table cuts the lineage: what reads it later survives a lost executor and
+    does not compute ``df`` again.  A join with it has a shuffle on either side, so
+    adaptive execution can split a hot key, which it cannot do while one side is
+    still being aggregated by that key.  Every call takes a folder of its own.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def join_path(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
