@@ -2,15 +2,21 @@
 
 A ``Warehouse`` is a root folder plus the namespaces (catalog databases) that
 live under it: ``raw``, ``staging``, ``warehouse`` (the campaign-day fact),
-``intermediate`` (views), ``marts_marketing`` and ``marts_product``.  Tables are Parquet tables of the
-catalog, so SQL and BI clients read them by name.  Writes use only the
-writer API: full replacement, append, and dynamic overwrite of chosen
-partitions.
+``intermediate`` (views), ``marts_marketing`` and ``marts_product``.  SQL and BI
+clients read all of them by name.
+
+A stored table is a view of its newest version.  Each full replacement writes a
+version of its own, as Parquet files in a folder of its own, and then points the
+view at it in one catalog change.  So a run that stops at any moment leaves the
+old rows or the new ones, in full.  Appends and dynamic overwrites of chosen
+partitions change the newest version in place.  The files of earlier versions
+are left to the folder's expiry rules.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +34,9 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+_VERSION = re.compile(r"\.`(\w+__[0-9a-f]{16})`\s*$")
+
+
 class Warehouse:
     """Tables of one deployment, rooted at a folder every executor can reach."""
 
@@ -64,9 +73,8 @@ class Warehouse:
         session of its own) do not reach this session's cached file listing,
         so the listing is refreshed first.
         """
-        name = self.name(namespace, table)
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        self.spark.catalog.refreshTable(self.name(namespace, self._version(namespace, table)))
+        return self.spark.table(self.name(namespace, table))
 
     def read_if_exists(self, namespace: str, table: str) -> DataFrame | None:
         return self.read(namespace, table) if self.exists(namespace, table) else None
@@ -75,37 +83,61 @@ class Warehouse:
                 partition_by: list[str] | None = None) -> DataFrame:
         """Replace a table's contents in full and return the stored table.
 
-        The new contents are written beside the old table, which stays as it is
-        until they are complete; ``df`` may therefore read the table it replaces.
-        Each write has a name of its own, so what a killed run leaves behind
-        never stands in the way of the next one.
+        ``df`` may read the table it replaces, and may have other columns.  Readers
+        see the old contents until the new ones are complete.
         """
         columns = df.columns
         if partition_by:
             # Few files per partition value; adaptive execution splits a
             # partition value that holds too many rows over several tasks.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.format("parquet")
+        version = f"{table}__{time.time_ns():016x}"
+        writer = df.write.format("parquet").option(
+            "path", join_path(self.root, namespace, version))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        target = self.name(namespace, table)
-        fresh = self.name(namespace, f"{table}__{uuid.uuid4().hex[:12]}")
         with spread_partitioned_writes(self.spark):
-            writer.saveAsTable(fresh)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
-        if partition_by:
-            # The catalog keeps a path for each partition, which the renaming moved.
-            self.spark.sql(f"MSCK REPAIR TABLE {target} SYNC PARTITIONS")
+            writer.saveAsTable(self.name(namespace, version))
+        before = self._version(namespace, table)
+        self._show(namespace, table, f"SELECT * FROM {self.name(namespace, version)}")
+        self._forget(namespace, table, before)
         return self.read(namespace, table).select(*columns)
 
+    def _show(self, namespace: str, view: str, query: str) -> None:
+        """Make a name show a query; one change of the catalog, also for a name in use."""
+        name = self.name(namespace, view)
+        if self.exists(namespace, view):
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
+
+    def _version(self, namespace: str, table: str) -> str:
+        """The table that holds a stored table's rows: its newest version, or itself."""
+        if self.exists(namespace, table):
+            about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(namespace, table)}")
+            for row in about.filter("col_name = 'View Text'").collect():
+                if version := _VERSION.search(row["data_type"]):
+                    return version[1]
+        return table
+
+    def _forget(self, namespace: str, table: str, before: str) -> None:
+        """Take versions older than the one before out of the catalog; their files stay.
+
+        The one before stays for readers that have just looked up its name.
+        """
+        known = self.spark.sql(
+            f"SHOW TABLES IN {_quote(self.database(namespace))} LIKE '{table}__*'").collect()
+        for row in known:
+            if re.fullmatch(re.escape(table) + "__[0-9a-f]{16}", row["tableName"]) and row["tableName"] < before:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(namespace, row['tableName'])}")
+
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
         """Append rows, creating the table from the rows' schema when absent."""
-        name = self.name(namespace, table)
         if self.exists(namespace, table):
-            df.select(*self.read(namespace, table).columns).write.insertInto(name)
+            df.select(*self.read(namespace, table).columns).write.insertInto(
+                self.name(namespace, self._version(namespace, table)))
         else:
-            df.write.mode("append").format("parquet").saveAsTable(name)
+            self.replace(df, namespace, table)
 
     def replace_partitions(self, df: DataFrame, namespace: str, table: str, *,
                            partition_by: list[str], gather: bool = True) -> None:
@@ -118,7 +150,7 @@ class Warehouse:
         if not self.exists(namespace, table):
             self.replace(df, namespace, table, partition_by=partition_by)
             return
-        name = self.name(namespace, table)
+        name = self.name(namespace, self._version(namespace, table))
         columns = self.spark.table(name).columns
         # The frame's own session does the writing: a stream has one of its own.
         session = df.sparkSession
@@ -136,7 +168,8 @@ class Warehouse:
         specs = ", ".join(
             f"PARTITION ({_quote(column)} = {'NULL' if v is None else repr(str(v))})"
             for v in values)
-        self.spark.sql(f"ALTER TABLE {self.name(namespace, table)} DROP IF EXISTS {specs}")
+        name = self.name(namespace, self._version(namespace, table))
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
     def publish_view(self, query: str, namespace: str, view: str) -> DataFrame:
         """Publish a query over stored tables as a lasting view of the namespace.
@@ -144,9 +177,8 @@ class Warehouse:
         Every session reads it by name, and it follows its tables when they are
         replaced.  Publishing again replaces the view.
         """
-        name = self.name(namespace, view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return self.spark.table(name)
+        self._show(namespace, view, query)
+        return self.spark.table(self.name(namespace, view))
 
     def row_count(self, namespace: str, table: str) -> int:
         return self.read(namespace, table).count()
@@ -157,15 +189,13 @@ def materialize(warehouse: Warehouse, result: DataFrame | str, name: str, kind:
     """Publish a result for SQL and dashboard clients and return it read back by name.
 
     ``kind="table"`` replaces the table in full with a DataFrame; ``kind="view"``
-    publishes a view that always shows the current result.  A view given as a SQL
-    query lasts and is read by every session; the catalog cannot keep the plan of
-    a DataFrame, so its view belongs to this session alone.
+    publishes a SQL query over stored tables, which always shows the current result.
+    The catalog keeps views as SQL, so a DataFrame can only be published as a table.
     """
-    if kind == "table":
-        return warehouse.replace(result, namespace, name)
+    if kind not in ("table", "view"):
+        raise ValueError(f"unknown kind {kind!r}; expected 'table' or 'view'")
+    if isinstance(result, str) != (kind == "view"):
+        raise TypeError("a view is published from a SQL query, a table from a DataFrame")
     if kind == "view":
-        if isinstance(result, str):
-            return warehouse.publish_view(result, namespace, name)
-        result.createOrReplaceTempView(name)
-        return warehouse.spark.table(_quote(name))
-    raise ValueError(f"unknown kind {kind!r}; expected 'table' or 'view'")
+        return warehouse.publish_view(result, namespace, name)
+    return warehouse.replace(result, namespace, name)

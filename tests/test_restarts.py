@@ -1,12 +1,13 @@
 """A run that stops between any two writes is completed by the next one."""
 
+import glob
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators.staging import stage
-from adpulse.plans import models, staged_store
+from adpulse.plans import models, snapshots, staged_store
 from adpulse.schemas import raw_schema
 from adpulse.sources import datasets, loader
 from adpulse.sources.catalog import Warehouse
@@ -118,3 +119,58 @@ def test_new_dates_leave_earlier_dates_for_the_full_refresh(spark, history):
     models.refresh_fact(warehouse, mode="new_dates")
     models.refresh_fact(warehouse)
     _check(spark, warehouse, rows)
+
+
+class _StopsAt:
+    """A session that stops a run before its n-th SQL statement."""
+
+    def __init__(self, spark, statement):
+        self._spark, self._left = spark, statement
+
+    def __getattr__(self, name):
+        return getattr(self._spark, name)
+
+    def sql(self, query):
+        if not self._left:
+            raise Stop
+        self._left -= 1
+        return self._spark.sql(query)
+
+
+@pytest.mark.parametrize("partition_by", [None, ["part"]])
+def test_readers_see_old_or_new_rows_wherever_a_replacement_stops(spark, scratch, partition_by):
+    old = spark.range(9).selectExpr("id", "id % 3 AS part")
+    new = spark.range(20, 25).selectExpr("id", "'text' AS added", "id % 2 AS part")
+    warehouse = Warehouse(spark, scratch, prefix=f"s{uuid.uuid4().hex[:8]}_")
+    outcomes = []
+    for statement in range(50):
+        warehouse.replace(old, "marts", "report", partition_by=partition_by)
+        try:
+            Warehouse(_StopsAt(spark, statement), scratch, warehouse.prefix).replace(
+                new, "marts", "report", partition_by=partition_by)
+        except Stop:
+            stopped = True
+        else:
+            stopped = False
+        shown = Warehouse(spark.newSession(), scratch, warehouse.prefix).read("marts", "report")
+        outcomes.append("added" in shown.columns)
+        assert same(shown, new if outcomes[-1] else old)
+        if not stopped:
+            break
+    assert not outcomes[0] and outcomes[-1] and not stopped
+    # Two versions at most stay in the catalog, and no file of any is deleted.
+    assert spark.sql(f"SHOW TABLES IN {warehouse.database('marts')} LIKE 'report__*'").count() <= 3
+    assert len(glob.glob(f"{scratch}/marts/report__*")) >= 2 * len(outcomes) - 1
+
+
+def test_keyed_table_keeps_its_rows_when_a_load_stops(spark, scratch):
+    """The next run merges into the stored rows, not into nothing."""
+    batch = spark.createDataFrame(fixtures.ROWS["ad_events"], raw_schema("ad_events"))
+    prefix = f"k{uuid.uuid4().hex[:8]}_"
+    warehouse = Warehouse(spark, scratch, prefix)
+    snapshots.upsert_into(warehouse, batch, "ad_events")
+    later = batch.filter("event_id = 'e1'")
+    for statement in range(4):
+        with pytest.raises(Stop):
+            snapshots.upsert_into(Warehouse(_StopsAt(spark, statement), scratch, prefix), later, "ad_events")
+    assert snapshots.upsert_into(warehouse, later, "ad_events").count() == 7

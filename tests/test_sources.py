@@ -74,8 +74,8 @@ def test_materialize_replaces_in_full(spark, scratch):
     assert materialize(wh, first, "result", namespace="marts_marketing").count() == 2
     again = materialize(wh, first.filter("x = 1"), "result", namespace="marts_marketing")
     assert [r.x for r in again.collect()] == [1]
-    view = materialize(wh, first, "result_view", kind="view")
-    assert view.count() == 2
+    with pytest.raises(TypeError):
+        materialize(wh, first, "result_view", kind="view")
 
 
 def test_view_of_a_query_is_read_by_other_sessions(spark, scratch):
