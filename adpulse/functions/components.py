@@ -20,8 +20,8 @@ def connected(links: DataFrame, label: str) -> DataFrame:
     aggregated before the shuffle, and every join reads written tables, whose hot
     keys are split.  A lost executor repeats one step at most.
     """
-    edges = links.where("a <> b").select("a", "b")
-    edges = written(edges.union(edges.select("b", "a")).distinct(), label)
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = written(links.where("a <> b").select(F.inline(both)).distinct(), label)
     now = written(edges.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct(), label)
     while True:
         seen = edges.join(now, edges["b"] == now["id"]).groupBy(F.col("a").alias("id")).agg(
