@@ -12,8 +12,8 @@ crowded the order is gets measured around some of the vectors, and there are so
 many passes that a pair at the threshold is missed with a probability of 1e-4
 on average, whatever the number of vectors and however they are spread.
 
-Ranges of the order are dealt to tasks by size, and a task holds one batch and
-one window, so a large group of copies is only a longer stretch of the order.
+Equal vectors take part as one, which counts as often as there are copies.  Ranges
+of the order are dealt to tasks by size, and a task holds one batch and one window.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.groups import connected, in_chunk_pairs, map_groups
+from adpulse.functions.components import connected
+from adpulse.llm.groups import in_chunk_pairs, map_groups
+from adpulse.llm.storage import written
 
 SIMILAR = 0.9
 #: The chance that a pair at the threshold stands side by side in no pass.
@@ -164,14 +166,14 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _count_links(place: pa.Table) -> Iterator[pa.RecordBatch]:
     ids, side = place.column("id").to_numpy(), place.column("_side").to_numpy()
-    rows = _matrix(place.column("vector"))
+    rows, copies = _matrix(place.column("vector")), place.column("copies").to_numpy()
     counts = np.zeros(len(ids), np.int64)
     pairs = [(2, 2)] if side[0] == 2 else [(0, 1), (1, 0)]
     for one, other in pairs:
         here, there = np.flatnonzero(side == one), np.flatnonzero(side == other)
         for start in range(0, len(here), 512):
             part = here[start:start + 512]
-            counts[part] = (rows[part] @ rows[there].T >= SIMILAR).sum(1)
+            counts[part] = (rows[part] @ rows[there].T >= SIMILAR) @ copies[there]
     if side[0] == 2:
         counts -= 1  # each links with itself
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["id", "n"])
@@ -186,23 +188,27 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    vectors = embeddings.where(usable & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    value = F.when(usable & F.col("vec_id").isNotNull(), F.struct(
+        F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b")))
+    vectors = written(embeddings.select("vec_id", "embedding", value.alias("value")).where("value is not null").groupBy("value").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("vector")), "vectors")
     kind = vectors.schema["vector"].dataType.simpleString()
-    passes, count = plan_passes(vectors)
+    alone = vectors.select("id", "vector")
+    passes, count = plan_passes(alone)
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(count * passes // LEAST_ROWS, max(tasks, count * passes // MOST_ROWS))
-    ordered = vectors.mapInArrow(lambda batches: _order_keys(batches, passes),
-                                 f"pass long, order long, id long, vector {kind}") \
+    ordered = alone.mapInArrow(lambda batches: _order_keys(batches, passes),
+                               f"pass long, order long, id long, vector {kind}") \
         .repartitionByRange(max(1, tasks), "pass", "order", "id").sortWithinPartitions("pass", "order", "id")
     groups = connected(ordered.mapInArrow(_compare_neighbours, "a long, b long"), "near")
-    counts = map_groups(
-        in_chunk_pairs(vectors.join(groups, "id"), "component", MAX_TOGETHER).select(
-            "_place", "_side", "id", "vector"), "_place", _count_links, "id long, n long") \
-        .groupBy("id").agg(F.sum("n").alias("n"))
-    found = groups.join(counts, "id")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    met = in_chunk_pairs(vectors.join(groups, "id"), "component", sizes, MAX_TOGETHER)
+    counts = map_groups(met.select("_place", "_side", "id", "vector", "copies"), "_place", _count_links,
+                        "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    found = written(vectors.select("value", "id", "copies").join(groups, "id", "left").join(counts, "id", "left").select(
+        "value", F.coalesce("n", F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component")),
+        "vector-groups")
     component = F.coalesce("component", "vec_id")
-    return embeddings.select("vec_id").join(
-        found, F.col("vec_id") == F.col("id"), "left").select(
+    return embeddings.select("vec_id", value.alias("value")).join(found, "value", "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))

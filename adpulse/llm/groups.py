@@ -37,46 +37,18 @@ def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterator[pa.R
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
-def in_chunk_pairs(members: DataFrame, group: str, most: int) -> DataFrame:
+def in_chunk_pairs(members: DataFrame, group: str, sizes: DataFrame, most: int) -> DataFrame:
     """Deals each group's rows so that every two of them meet, with about ``most`` in one place.
 
-    A group up to that size stays together.  A larger one is cut into chunks,
-    and each pair of chunks meets in a place of its own.  Adds ``_place`` and
-    ``_side``: 0 and 1 for the two chunks of a pair, 2 for a chunk by itself.
+    ``sizes`` has each group's ``size``; a group that it lacks is left out.  A group up
+    to ``most`` stays together.  A larger one is cut into chunks, and each pair of
+    chunks meets in a place of its own.  Adds ``_place`` and ``_side``: 0 and 1 for
+    the two chunks of a pair, 2 for a chunk by itself.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / most).alias("_chunks"))
-    dealt = members.join(sizes, group).withColumn("_chunk", F.pmod(F.xxhash64("id"), "_chunks"))
+    chunks = written(sizes.select(group, F.greatest(F.ceil(F.col("size") / most), F.lit(1)).alias("_chunks")), "chunks")
+    dealt = members.join(chunks, group).withColumn("_chunk", F.pmod(F.xxhash64("id"), "_chunks"))
     met = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
     return met.withColumn("_place", F.xxhash64(
         group, F.least("_chunk", "_other"), F.greatest("_chunk", "_other"))).withColumn(
         "_side", F.when(F.col("_chunk") == F.col("_other"), 2).otherwise(
             (F.col("_chunk") > F.col("_other")).cast("int"))).drop("_chunks", "_chunk", "_other")
-
-
-def connected(links: DataFrame, label: str) -> DataFrame:
-    """The smallest ``id`` reachable from each id of ``links`` (columns ``a`` and ``b``).
-
-    Each round ties the neighbours of a node to the smallest of them, first
-    the larger ones, then the smaller ones, until every group is a star; the
-    number of rounds grows with the logarithm of a group's size.  Rounds are
-    written out, so a lost executor repeats one round at most.
-    """
-    edges = written(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), label)
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        # Larger neighbours of a node go to the smallest node it sees.
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        # So do its smaller neighbours and the node itself.
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            least.select("a", F.col("m").alias("b")))
-        after = written(small.where("a <> b").distinct(), label)
-        # In a star nobody is tied twice, and no centre is tied to another.
-        twice = after.groupBy("a").count().where("count > 1").limit(1).count()
-        if not twice and not after.join(after.select(F.col("b").alias("a")), "a", "left_semi").limit(1).count():
-            return after.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                after.select("b", "b").distinct())
-        edges = after

@@ -5,7 +5,7 @@ Only a word never seen falls back to its longest character n-grams that are
 known, from five letters down to one.  A text takes the language under which
 its words are likeliest together.
 
-The model is a table of word and n-gram hashes of a bounded sample, shipped
+The model is a table of all word and n-gram hashes of a bounded sample, shipped
 to the tasks; texts are scored whole, in one scan.
 """
 
@@ -26,8 +26,6 @@ from adpulse.llm.holdout import held_out, labelled_sample
 UNKNOWN = "und"
 #: Documents learned from, at most.
 SAMPLE = 3000
-#: Entries kept per length of n-gram, and words: the most frequent ones.
-ENTRIES = 50_000
 #: Lengths in bytes that a word falls back to; 0 is the word itself.
 LENGTHS = (0, 5, 4, 3, 2, 1)
 
@@ -67,9 +65,8 @@ def train(texts: pa.Array, labels: list[str]) -> LanguageModel:
         keys, which = np.unique(np.concatenate(found), return_inverse=True)
         counts = np.bincount(which * len(languages) + np.concatenate(spoken),
                              minlength=len(keys) * len(languages)).reshape(-1, len(languages))
-        kept = np.sort(np.argsort(-counts.sum(1), kind="stable")[:ENTRIES])
         total = counts.sum(0) + 0.5 * len(keys) + 0.5
-        tables[length] = keys[kept], np.log((counts[kept] + 0.5) / total)
+        tables[length] = keys, np.log((counts + 0.5) / total)
     return LanguageModel(languages, tables)
 
 

@@ -5,9 +5,9 @@ at its ends and with A-Z in lower case; only its 128-bit hash is shuffled.
 Keys that enough documents hold lose their lines everywhere but in the
 document with the largest id, and what is left is put together by position.
 
-A key that a third of all documents hold costs one partial count per task;
-the join that finds its lines again is an ordinary equi-join, which adaptive
-execution splits where it is skewed.
+A key that a third of all documents hold costs one partial count per task.
+The join that finds its lines again reads the counted keys from a written
+table, so adaptive execution can split it where it is skewed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.storage import written
-from adpulse.llm.text import text_key, with_text
+from adpulse.llm.text import packed, text_key, unpacked
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -45,11 +45,11 @@ def shared_line_places(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
         text_key(F.col("doc_id"), F.col("text")).alias("_key"),
         F.transform(_lines(F.col("text")), lambda x: _key_hash(x, min_chars)).alias("hashes")),
         "lines")
-    shared = (
+    shared = written(
         keys.select("_key.id", F.explode(F.array_distinct("hashes")).alias("hash"))
         .where("hash is not null").groupBy("hash")
         .agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
-        .where(F.col("n") >= min_documents).select("hash", "keeper"))
+        .where(F.col("n") >= min_documents).select("hash", "keeper"), "shared-lines")
     places = keys.select("_key", F.posexplode("hashes").alias("place", "hash")) \
         .where("hash is not null")
     return (places.join(shared, "hash").where("_key.id < keeper")
@@ -86,5 +86,5 @@ def line_report(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
 def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
                       min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without the lines that others share; a text may become empty."""
-    kept = _with_kept_text(docs, min_documents, min_chars)
-    return with_text(kept, F.when(F.col("text").isNotNull(), F.col("_kept"))).select(*docs.columns)
+    kept = _with_kept_text(packed(docs), min_documents, min_chars)
+    return unpacked(kept, docs.columns, F.when(F.col("text").isNotNull(), F.col("_kept")))

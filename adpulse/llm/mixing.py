@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.storage import written
-from adpulse.llm.text import text_key, words
+from adpulse.llm.text import packed, text_key, unpacked, words
 
 MAX_REPEATS = 3
 SHARD_WORDS = 4_000_000
@@ -149,6 +149,6 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     copies = allocate(docs, seed).where("size > 0").groupBy("_key").agg(
         F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("_copies")) \
         .where("_copies > 0")
-    return (docs.withColumn("_key", text_key(F.col("doc_id"), F.col("text"))).join(copies, "_key")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    repeated = (packed(docs).withColumn("_key", text_key(F.col("doc_id"), F.col("text"))).join(copies, "_key")
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    return unpacked(repeated, docs.columns)

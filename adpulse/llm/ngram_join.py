@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.bytes import PrefixHashes, mixed_bits, text_bytes, text_chunks, word_places
-from adpulse.llm.groups import connected, in_chunk_pairs, map_groups
+from adpulse.functions.components import connected
+from adpulse.llm.groups import in_chunk_pairs, map_groups
 from adpulse.llm.storage import written
+from adpulse.llm.text import packed, unpacked
 
 WORDS = 4
 #: Similarity in per cent.
@@ -39,10 +41,9 @@ GROUPS = 64
 #: Minimum hashes per block, and the chance that a pair at the threshold shares no block.
 HASHES, MISSED = 3, 2e-11
 LEAF = 32
-#: Larger blocks are not searched but taken as one candidate group.
-MAX_BLOCK = 20_000
-#: Sets compared in one place; larger groups are dealt over pairs of chunks.
-MAX_SETS = 10_000
+#: Documents in one tree, and n-grams of all sets compared in one place.  Larger blocks and
+#: groups are dealt over pairs of chunks, so that every two members still meet.
+MAX_BLOCK, MAX_SHINGLES = 20_000, 4_000_000
 #: Stands for a NULL id: behind all others.
 NO_ID = 2**63 - 1
 
@@ -233,23 +234,19 @@ def near_groups(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR) ->
         lambda batches: _signatures(batches, width, block_count(similar)),
         "id long, n long, h1 long, h2 long, point binary, blocks array<long>"), "ngrams")
     same_set = ["h1", "h2"]
-    first = F.min_by(F.struct("point", "blocks"), "id")
+    first = F.min_by(F.struct("n", "point", "blocks"), "id")
     distinct = written(all_docs.where("n > 0").groupBy(*same_set).agg(
         F.min("id").alias("id"), first.alias("first")).select(*same_set, "id", "first.*"), "sets")
     blocks = distinct.select("id", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").count().where("count > 1")
-    members = blocks.join(shared, "block")
-    small = map_groups(
-        members.where(F.col("count") <= MAX_BLOCK).select("id", "block")
-        .join(distinct.select("id", "point"), "id"), "block", lambda block: _search_block(block, similar), "a long, b long")
-    large = members.where(F.col("count") > MAX_BLOCK)
-    whole = large.join(large.groupBy("block").agg(F.min("id").alias("b")), "block").select(
-        F.col("id").alias("a"), "b")
-    candidates = connected(small.union(whole), "candidates").join(
-        distinct.select("id", "h1"), "id")
+    shared = blocks.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
+    met = in_chunk_pairs(blocks, "block", shared, MAX_BLOCK).select("id", "_place")
+    near = map_groups(met.join(distinct.select("id", "point"), "id"), "_place",
+                      lambda place: _search_block(place, similar), "a long, b long")
+    candidates = written(connected(near, "candidates").join(distinct.select("id", "h1", "n"), "id"), "candidates")
     sets = docs.select(node.alias("id"), "text").join(candidates, "id").mapInArrow(
         lambda batches: _candidate_sets(batches, width), "id long, component long, shingles binary")
-    links = map_groups(in_chunk_pairs(sets, "component", MAX_SETS), "_place",
+    sizes = candidates.groupBy("component").agg(F.sum("n").alias("size"))
+    links = map_groups(in_chunk_pairs(sets, "component", sizes, MAX_SHINGLES), "_place",
                        lambda place: _compare_sets(place, similar), "a long, b long")
     groups = connected(links, "links")
     of_set = distinct.select(*same_set, "id").join(groups, "id", "left").select(
@@ -266,9 +263,9 @@ def keep_one_of_each(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR
     A NULL id counts as larger than any other.  Texts without words all stay.
     """
     # Rows are told apart by numbers of their own, written so that they hold.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows = written(packed(docs).withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = near_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width, similar)
     ids = rows.select("_row", F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"))
     first = groups.withColumnRenamed("doc_id", "_row").join(ids, "_row").groupBy("component_id").agg(
         F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    return unpacked(rows.join(first, "_row", "left_semi"), docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.storage import written
-from adpulse.llm.text import SPACE, words
+from adpulse.llm.text import SPACE, packed, unpacked, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -83,8 +83,8 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         covered.cast("long").alias("n_repeat_words"),
         count(r"\p{Lu}").alias("n_upper"),
-        count(r"!!").alias("n_shouts"),
-        count(r"[#*$%&|<>](?!\S)").alias("n_marked_words"),
+        count(r"[\p{P}\p{S}]").alias("n_signs"),
+        count(r"(?<!\S)[^\s\p{L}]+(?!\S)").alias("n_letterless"),
     )).drop("_words", "_windows", "_ordered", "_places", "_lines")
 
 
@@ -110,8 +110,8 @@ def rules(q: Column) -> dict[str, Column]:
         "case": _vote(never, share("n_upper", "word_chars") > 0.4),
         "repeats": _vote(never, share("n_repeat_words", "n_words") > 0.3),
         "lines": _vote(never, share("n_dup_lines", "n_lines") > 0.4),
-        "shouts": _vote(never, share("n_shouts", "n_words") > 0.1),
-        "marks": _vote(never, share("n_marked_words", "n_words") > 0.1),
+        "signs": _vote(never, share("n_signs", "word_chars") > 0.1),
+        "letters": _vote(never, share("n_letterless", "n_words") > 0.2),
     }
 
 
@@ -192,4 +192,4 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return judged(written(with_counts(docs), "quality")).where("_kept").select(*docs.columns)
+    return unpacked(judged(written(with_counts(packed(docs)), "quality")).where("_kept"), docs.columns)

@@ -21,8 +21,23 @@ def text_key(doc_id: Column, text: Column) -> Column:
                     F.xxhash64(doc_id, text).alias("text"))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another text, and with ``n_chars`` counted anew where there is one."""
-    new = docs.withColumn("text", text)
-    return new.withColumn("n_chars", F.length("text").cast("long")) \
-        if "n_chars" in docs.columns else new
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``_rest``.
+
+    However the input names its columns, none can clash with those that an
+    operator adds; :func:`unpacked` gives them back.
+    """
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *others).alias("_rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
+    """The packed columns as they were, or with another text and ``n_chars`` counted anew."""
+    def value(i: int, name: str) -> Column:
+        if name == "text":
+            return F.col("text") if text is None else text
+        if name == "n_chars" and text is not None:
+            return F.length(text).cast("long")
+        return F.col("doc_id") if name == "doc_id" else F.col(f"_rest.c{i}")
+
+    return rows.select(*[value(i, name).alias(name) for i, name in enumerate(columns)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words remembered per Python worker, with their ids; then the memory starts anew.
 MAX_REMEMBERED = 1_000_000
 
+_FILL = b"\xff"
 _LETTER_OR_DIGIT = np.zeros(256, bool)
 for _first, _last in ("09", "AZ", "az"):
     _LETTER_OR_DIGIT[ord(_first):ord(_last) + 1] = True
@@ -34,7 +36,8 @@ class WordTokenizer:
 
     For tokenizers that ignore case and drop white space, and that never join
     a letter or digit with an ASCII sign beside it.  Texts are cut there, so a
-    text's ids are those of its parts in a row.
+    text's ids are those of its parts in a row.  Special tokens that a text spells
+    out exactly are tokens of their own, also inside words.
     """
 
     def __init__(self, definition: str):
@@ -42,12 +45,21 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._special = {token.content.encode(): number for number, token in
+                         self._tokenizer.get_added_tokens_decoder().items()}
+        self._spelt = re.compile(b"|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or b"(?!)")
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids: list[np.ndarray] = []
+        # Where a special token stands, its place is filled with a byte that no text has.
+        self._known: dict[bytes, int] = {_FILL * len(text): i for i, text in enumerate(self._special)}
+        self._ids = [np.array([number], np.uint32) for number in self._special.values()]
+
+    def _special_places(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Starts and ends of the special tokens, none of which runs from one text into the next."""
+        found = [match.span() for match in self._spelt.finditer(data.tobytes())]
+        ends = np.searchsorted(offsets, [start for start, _ in found], "right")
+        return [(start, end) for (start, end), row in zip(found, ends) if end <= offsets[row]]
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         """A number for each word; new words are encoded and remembered."""
@@ -62,7 +74,10 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in ``data``, one after the other, and where each text's start."""
+        special = self._special_places(data, offsets)
         data = _LOWER[data]
+        for start, end in special:
+            data[start:end] = _FILL[0]
         solid = ~SPACE[data]
         alnum, sign = _LETTER_OR_DIGIT[data], _ASCII[data] & solid & ~_LETTER_OR_DIGIT[data]
         starts = solid.copy()
@@ -70,6 +85,9 @@ class WordTokenizer:
             sign[:-1] & alnum[1:] & (data[:-1] != ord("'")))
         first = offsets[:-1][offsets[:-1] < offsets[1:]]
         starts[first] = solid[first]
+        for start, end in special:
+            starts[start] = True
+            starts[end:end + 1] = solid[end:end + 1]
         places = np.flatnonzero(starts)
         # Without white space, a word ends where the next one starts.
         before = np.concatenate(([0], np.cumsum(solid)))

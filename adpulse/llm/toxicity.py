@@ -30,8 +30,9 @@ LENGTHS = (4, 5, 6)
 VECTORS = 1 << 19
 SIZE = 4
 #: Vectors learned are those that toxic and other texts use differently, by so many standard
-#: errors.  The rest, nearly all, could only be learned by heart.
-MIN_DIFFERENCE = 4.5
+#: errors.  The rest, nearly all, could only be learned by heart.  The number is the one with
+#: the fewest errors when parts of the learnable documents were predicted from the others.
+MIN_DIFFERENCE = 3.5
 STEPS = 1500
 BATCH = 200
 

@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from adpulse.llm import (embedding_dedup, language_id, license_scan, line_dedup, mixing, ngram_join,
+from adpulse.llm import (embedding_dedup, holdout, language_id, license_scan, line_dedup, mixing, ngram_join,
                          packing, quality, suffix_dedup, toxicity)
 
+from adpulse.llm.bytes import text_bytes
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, _key string"
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -90,6 +92,14 @@ def test_near_groups(docs, rows):
     assert kept == {i for i in sets if groups[i] == i}
 
 
+def test_near_groups_larger_than_one_place(docs, monkeypatch):
+    """Low limits deal blocks and groups over several places; the groups stay the same."""
+    expected = {tuple(r) for r in ngram_join.near_groups(docs, similar=30).collect()}
+    monkeypatch.setattr(ngram_join, "MAX_BLOCK", 2)
+    monkeypatch.setattr(ngram_join, "MAX_SHINGLES", 200)
+    assert {tuple(r) for r in ngram_join.near_groups(docs, similar=30).collect()} == expected
+
+
 def test_pipeline_drops_copies_with_a_fifth_added(spark):
     """The words are made up for the test."""
     text = " ".join(f"w{k}" for k in range(84))
@@ -217,6 +227,29 @@ def test_packing_round_trip(docs, rows):
         assert whole == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_special_tokens_in_texts_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(packing.tokenizer_json())
+    rnd = random.Random(6)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", "a", "B", " ", "'s", "é", "1", "|>"]
+    texts = ["<|endoftext|>", "a<|endoftext|>b", *("".join(rnd.choices(parts, k=rnd.randint(1, 9))) for _ in range(500))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.ids for r in packing.token_pieces(table, with_ids=True).collect()}
+    assert found == {i: tokenizer.encode(text, add_special_tokens=False).ids + [0] for i, text in enumerate(texts)}
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_stages_leave_columns_of_any_name_as_they_are(spark, rows, stage):
+    names = ["_key", "_lines", "_words", "_good", "_kept", "_row", "_rest", "_q", "value", "size", "shard"]
+    docs = spark.createDataFrame([(i, text, "s", *(f"{name}{i}" for name in names)) for i, text, *_ in rows[:60]],
+                                 ["doc_id", "text", "source", *names])
+    kept = stage(spark, docs, "").collect()
+    assert kept
+    for row in kept:
+        assert list(row.asDict()) == docs.columns
+        assert all(row[name] == f"{name}{row.doc_id}" for name in names)
+
+
 def test_embeddings(spark):
     rnd = np.random.default_rng(3)
     base = rnd.normal(size=(40, 16))
@@ -230,6 +263,22 @@ def test_embeddings(spark):
     assert {r.vec_id: tuple(r)[1:] for r in found.collect()} == expected
 
 
+def test_copies_of_vectors_and_large_groups(spark, monkeypatch):
+    """Equal vectors count one by one, also where a group is dealt over several places."""
+    monkeypatch.setattr(embedding_dedup, "MAX_TOGETHER", 7)
+    rnd = np.random.default_rng(5)
+    centre = rnd.normal(size=(3, 24))
+    rows = np.concatenate([centre[0] + rnd.normal(0, .25, (60, 24)), np.repeat(centre[1:2], 50, 0), centre[2:],
+                           np.repeat(centre[:1], 30, 0)])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    group = _components(range(len(unit)), lambda a, b: near[a, b])
+    found = embedding_dedup.near_vectors(spark.createDataFrame(
+        list(enumerate(rows.tolist())), "vec_id long, embedding array<double>").repartition(3))
+    assert {r.vec_id: tuple(r)[1:] for r in found.collect()} == {
+        i: (near[i].sum() - 1, group[i], group[i] == i) for i in range(len(unit))}
+
+
 def test_embeddings_that_crowd_in_one_direction(spark):
     """Many vectors lie between two near ones; links of the paired ones are as by brute force."""
     rnd = np.random.default_rng(8)
@@ -268,6 +317,33 @@ def test_languages(docs, rows):
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, r in found.items())
 
 
+def test_every_learned_word_is_known():
+    """Scores equal a plain version in which every word of the texts counts, however rare."""
+    import pyarrow as pa
+    rnd = random.Random(4)
+    texts = [" ".join("".join(rnd.choices("abcdefgh" if i % 2 else "efghijkl", k=6)) for _ in range(3000)) for i in range(40)]
+    model = language_id.train(pa.array(texts), ["one", "two"] * 20)
+    count = {lang: {} for lang in ("one", "two")}
+    for i, text in enumerate(texts):
+        for word in text.split():
+            count[("one", "two")[i % 2]][word] = count[("one", "two")[i % 2]].get(word, 0) + 1
+    different = set(count["one"]) | set(count["two"])
+    assert len(different) > 50_000 and len(model.tables[0][0]) == len(different)
+    known = [texts[0].split()[7], texts[1].split()[8]]
+    data, offsets = text_bytes(pa.array([" ".join(known)]))
+    plain = [sum(math.log((own.get(w, 0) + 0.5) / (sum(own.values()) + 0.5 * len(different) + 0.5)) for w in known)
+             for own in count.values()]
+    assert language_id._log_odds(model, data, offsets)[0] == pytest.approx(plain)
+
+
+def test_samples_take_long_texts_within_a_bound(spark, monkeypatch):
+    monkeypatch.setattr(holdout, "MAX_SAMPLE_CHARS", 1_000_000)
+    docs = spark.createDataFrame([(i, "word " * (15_000 if i % 10 == 0 else 3), "en") for i in range(200)],
+                                 "doc_id long, text string, lang string")
+    taken = [len(r.text) for r in holdout.labelled_sample(docs, docs, "lang", 1000).collect()]
+    assert 10 < sum(n > 20_000 for n in taken) and sum(taken) <= 1_000_000
+
+
 def test_toxicity_learns_misspelt_insults(spark):
     """The insults are mild and made up for the test."""
     rnd = random.Random(1)
