@@ -1,11 +1,12 @@
 """Finds licence notices in texts.
 
-Templates are short, typical sentences of licences.  Their words are indexed
-by place and weighted by how few templates share them (IDF).  A text is only
-looked at more closely if it holds one of the rarest licence words.  Its
-licence words then meet the index, and words of one template that stand at the
-same places relative to each other add up to a score.  A template counts as
-found if enough of its weight is there and its key phrase stands in full.
+The templates are the licences' own notices and, where a licence is short, its
+text (folder ``licenses``), besides the short sentences by which files name a
+licence.  A template is indexed by the places of its rarest words: those that few
+templates share (IDF).  A text is only looked at more closely if it holds one of the
+very rarest.  Its licence words then meet the index, and words of one template that
+stand at the same places relative to each other add up to a score.  A template counts
+as found if enough of its weight is there and its key phrase stands in full.
 
 Three base phrases are counted besides, wherever their words stand in a row.
 """
@@ -13,7 +14,10 @@ Three base phrases are counted besides, wherever their words stand in a row.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
+from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +32,8 @@ BASE_PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Label, sentence of the licence, key phrase in it.
-TEMPLATES = (
+#: Label, how files name the licence, key phrase in it.
+SENTENCES = (
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification "
             "are permitted", "source and binary forms"),
@@ -44,6 +48,24 @@ TEMPLATES = (
      "permission is hereby granted"),
     ("mpl-2.0", "subject to the terms of the mozilla public license", "mozilla public license"),
 )
+#: Label of each notice in the folder ``licenses``, and its key phrase.
+NOTICES = {
+    "agpl-3.0": "affero general public license",
+    "apache-2.0": "apache license version 2 0",
+    "bsd": "source and binary forms",
+    "bsl-1.0": "covered by this license",
+    "cc0": "waived all copyright",
+    "gpl-2.0": "either version 2 of the license",
+    "gpl-3.0": "either version 3 of the license",
+    "isc": "with or without fee",
+    "lgpl": "lesser general public license",
+    "mit": "without restriction including without limitation the rights to use",
+    "mpl-2.0": "mozilla public license",
+    "unlicense": "free and unencumbered software",
+    "zlib": "must not be misrepresented",
+}
+#: Places of a template that are indexed, at most: those of its rarest words, and the key phrase.
+INDEXED = 24
 #: Share of a template's weight that has to be in place.
 MIN_SCORE = 0.6
 #: Words by template whose presence makes a text worth a closer look.
@@ -53,16 +75,29 @@ RAREST = 2
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 
+@lru_cache(maxsize=1)
+def templates() -> tuple[tuple[str, tuple[str, ...], tuple[str, ...]], ...]:
+    """Label, words and key phrase of every template."""
+    folder = resources.files("adpulse.llm") / "licenses"
+    notices = [(label, (folder / f"{label}.txt").read_text("utf-8"), phrase) for label, phrase in NOTICES.items()]
+    return tuple((label, tuple(re.split(_BREAK + "+", text.lower().strip(" .:\n"))), tuple(phrase.split()))
+                 for label, text, phrase in (*SENTENCES, *notices))
+
+
+@lru_cache(maxsize=1)
 def _postings() -> list[tuple[str, int, str, int, float, bool, int]]:
     """Word, template, label, place, share of the template's weight, in key phrase, words there."""
-    holders = Counter(w for _, text, _ in TEMPLATES for w in set(text.split()))
+    known = templates()
+    holders = Counter(w for _, words, _ in known for w in set(words))
     rows = []
-    for number, (label, text, phrase) in enumerate(TEMPLATES):
-        found, key = text.split(), phrase.split()
-        first = next(i for i in range(len(found)) if found[i:i + len(key)] == key)
-        weights = [math.log(1 + len(TEMPLATES) / holders[w]) for w in found]
-        rows += [(w, number, label, i, weights[i] / sum(weights),
-                  first <= i < first + len(key), len(key)) for i, w in enumerate(found)]
+    for number, (label, words, key) in enumerate(known):
+        first = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+        weights = [math.log(1 + len(known) / holders[w]) for w in words]
+        in_key = range(first, first + len(key))
+        rarest = sorted(range(len(words)), key=lambda i: (-weights[i], i))[:INDEXED]
+        places = sorted({*rarest, *in_key})
+        total = sum(weights[i] for i in places)
+        rows += [(words[i], number, label, i, weights[i] / total, i in in_key, len(key)) for i in places]
     return rows
 
 

@@ -366,6 +366,34 @@ def test_licenses(docs):
     assert found[208].base_labels == "gpl" and found[200].labels == "" and found[200].n_words == 0
 
 
+def test_licenses_equal_a_plain_scan(spark):
+    """Notices in full, cut, changed or wrapped in other words, against a scan of every place."""
+    rnd = random.Random(9)
+    postings = {}
+    for word, number, label, at, weight, in_key, key_words in license_scan._postings():
+        postings.setdefault((number, label, key_words), []).append((word, at, weight, in_key))
+    texts = ["", "the license", "Licensed under the MIT license."]
+    for _, words, _ in license_scan.templates():
+        for cut in (1.0, 0.7, 0.3):
+            kept = [w if rnd.random() > 0.05 else "x" for w in words[:int(len(words) * cut) + 1]]
+            texts.append(" ".join([*rnd.choices(["a", "source", "code", "free"], k=7), *kept, "end"]))
+        texts.append("# " + "\n#  ".join(words).upper())
+    found = {r.doc_id: r for r in license_scan.scan_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(text)) if w]
+        expected = {label for phrase, label in license_scan.BASE_PHRASES.items()
+                    if phrase in " ".join(words) and f" {phrase} " in f" {' '.join(words)} "}
+        for (_, label, key_words), places in postings.items():
+            for start in range(-300, len(words)):
+                there = [(w, k) for word, at, w, k in places if 0 <= start + at < len(words) and words[start + at] == word]
+                if sum(k for _, k in there) == key_words and sum(w for w, _ in there) >= license_scan.MIN_SCORE:
+                    expected.add(label)
+        assert found[i].labels == ",".join(sorted(expected)), text[:80]
+    # Every template is found where it stands in full.
+    assert all(label in found[6 + 4 * k].labels.split(",") for k, (label, *_) in enumerate(license_scan.templates()))
+
+
 @pytest.mark.parametrize("work", [
     ngram_join.near_groups, ngram_join.keep_one_of_each, suffix_dedup.repeat_report, line_dedup.line_report,
     line_dedup.drop_shared_lines, mixing.mix_report, mixing.mixed, packing.pack, quality.quality_report,
