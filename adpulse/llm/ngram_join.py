@@ -44,6 +44,8 @@ LEAF = 32
 #: Documents in one tree, and n-grams of all sets compared in one place.  Larger blocks and
 #: groups are dealt over pairs of chunks, so that every two members still meet.
 MAX_BLOCK, MAX_SHINGLES = 20_000, 4_000_000
+#: Hash values that tell which texts cannot be candidates, before any text is shuffled.
+SLOTS = 2**21
 #: Stands for a NULL id: behind all others.
 NO_ID = 2**63 - 1
 
@@ -243,7 +245,10 @@ def near_groups(docs: DataFrame, width: int = WORDS, similar: int = SIMILAR) ->
     near = map_groups(met.join(distinct.select("id", "point"), "id"), "_place",
                       lambda place: _search_block(place, similar), "a long, b long")
     candidates = written(connected(near, "candidates").join(distinct.select("id", "h1", "n"), "id"), "candidates")
-    sets = docs.select(node.alias("id"), "text").join(candidates, "id").mapInArrow(
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    taken = F.broadcast(candidates.select(slot.alias("slot")).distinct())  # SLOTS rows at most
+    texts = docs.select(node.alias("id"), "text").join(taken, slot == F.col("slot"), "left_semi")
+    sets = texts.join(candidates.select("id", "component", "h1"), "id").mapInArrow(
         lambda batches: _candidate_sets(batches, width), "id long, component long, shingles binary")
     sizes = candidates.groupBy("component").agg(F.sum("n").alias("size"))
     links = map_groups(in_chunk_pairs(sets, "component", sizes, MAX_SHINGLES), "_place",
