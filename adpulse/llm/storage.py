@@ -4,21 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.session import new_run_dir
+from adpulse.session import written
+
+__all__ = ["read_table", "written"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back.
-
-    The table cuts the lineage: what reads it later survives a lost executor
-    and does not compute ``df`` again.  Every call takes a folder of its own.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
