@@ -39,6 +39,7 @@ def _timeline(campaigns: DataFrame, events: DataFrame, conversions: DataFrame) -
 def journey_steps(campaigns: DataFrame, events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each touch with the step that led to it and what came next.
 
+    ``at`` and ``id`` are the touch's time and event;
     ``before`` is the channel of the journey's touch before, NULL at its start;
     ``end`` is ``converted`` or ``lost`` after a journey's last touch, else NULL;
     ``user_id`` and ``sale`` name the journey (``sale`` is NULL if none came).
@@ -66,7 +67,7 @@ def journey_steps(campaigns: DataFrame, events: DataFrame, conversions: DataFram
     following = in_hour.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     after = F.lead("kind").over(in_hour)
     return whole.select(
-        "user_id", "own", "kind", "channel", F.lag("channel").over(in_hour).alias("before"),
+        "user_id", "own", "kind", "at", "id", "channel", F.lag("channel").over(in_hour).alias("before"),
         F.when(after == _SALE, "converted").when(after.isNull(), "lost").alias("end"),
         F.first(F.when(F.col("kind") == _SALE, F.col("at")), ignorenulls=True).over(following).alias("sale"),
     ).where((F.col("kind") == _TOUCH) & F.col("own")).drop("own", "kind")
@@ -108,7 +109,7 @@ def channel_removal_effect(campaigns: DataFrame, events: DataFrame, conversions:
 
     Only counts between channels reach the driver, which solves the chain.
     """
-    steps = written(journey_steps(campaigns, events, conversions), "journey-steps")
+    steps = written(journey_steps(campaigns, events, conversions).drop("at", "id"), "journey-steps")
     counts = steps.groupBy("before", "channel").count().collect()
     ends = steps.where("end is not null").groupBy("channel", "end").count().collect()
     journeys = steps.select("channel", "user_id", "sale").distinct().groupBy("channel").count().collect()

@@ -17,8 +17,10 @@ from adpulse.operators import (
     baskets,
     campaign,
     customers,
+    history,
     identity,
     journeys,
+    paths,
     products,
     quality,
     removal,
@@ -27,8 +29,9 @@ from adpulse.operators import (
 from adpulse.operators.staging import all_key_violations, stage
 from adpulse.plans import models
 from adpulse.plans.staged_store import store_staged
-from adpulse.schemas import DATASETS, LOAD_MARKER_SCHEMA, raw_schema
+from adpulse.schemas import DATASETS, LOAD_MARKER_SCHEMA, key_of, raw_schema
 from adpulse.sources.catalog import (
+    HISTORY,
     MARTS_MARKETING,
     MARTS_PRODUCT,
     RAW,
@@ -344,6 +347,30 @@ def channel_removal_effect(spark, folder):
     return removal.channel_removal_effect(i.campaigns, i.ad_events, i.conversions)
 
 
+def conversion_paths(spark, folder):
+    """Sequences of channels that led to purchases, with revenue and days taken."""
+    i = _Inputs(spark, folder)
+    return paths.conversion_paths(i.campaigns, i.ad_events, i.conversions)
+
+
+def revenue_restatement(spark, folder):
+    """Each month's conversions and revenue as reported at every month-end close."""
+    return history.revenue_restatement(raw(spark, folder, "conversions"))
+
+
+def dimension_history(spark, folder):
+    """Store the full history of customers, products and campaigns; list every change."""
+    wh = fresh_warehouse(spark)
+    out = None
+    for dataset in ("users", "products", "campaigns"):
+        key = key_of(dataset)
+        stored = wh.replace(history.periods(raw(spark, folder, dataset), key), HISTORY, dataset)
+        part = stored.select(F.lit(dataset).alias("dataset"), F.col(key).alias("record_key"),
+                             *history.PERIOD_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def duplicate_loads(spark, folder):
     return quality.duplicate_loads({d: raw(spark, folder, d) for d in DATASETS})
 

@@ -622,6 +622,70 @@ SELECT product_id, rank, other_product_id, common_customers,
 FROM ranked r WHERE rank <= 10
 """)
 
+CONVERSION_PATHS = _q("""
+, sales AS (SELECT * FROM stg_conversions WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+cuts AS (SELECT DISTINCT user_id, "timestamp" AS cut FROM sales),
+touches AS (
+  SELECT e.user_id, e."timestamp" AS seen, e.event_id, c.channel,
+         (SELECT min(cut) FROM cuts WHERE cuts.user_id = e.user_id AND cut >= e."timestamp") AS cut
+  FROM stg_ad_events e JOIN stg_campaigns c USING (campaign_id)
+  WHERE e.event_type IN ('impression', 'click') AND c.channel IS NOT NULL),
+turns AS (SELECT *, lag(channel) OVER (PARTITION BY user_id, cut ORDER BY seen, event_id) AS before
+          FROM touches WHERE cut IS NOT NULL),
+journeys AS (SELECT user_id, cut, min(seen) AS start, string_agg(channel, ' > ' ORDER BY seen, event_id) AS path
+             FROM turns WHERE channel IS DISTINCT FROM before GROUP BY ALL)
+SELECT coalesce(path, '') AS path, count(*) AS conversions, """ + _money("revenue") + """ AS revenue,
+       avg(date_diff('microsecond', start, "timestamp") / 86400e6) AS avg_days
+FROM sales s LEFT JOIN journeys j ON s.user_id = j.user_id AND s."timestamp" = j.cut GROUP BY 1
+""")
+
+REVENUE_RESTATEMENT = """
+WITH moments AS (SELECT unnest(generate_series(TIMESTAMP '2020-01-01 00:05:00', TIMESTAMP '2035-01-01 00:05:00',
+                                               INTERVAL 1 MONTH)) AS close_time),
+closes AS (SELECT close_time FROM moments
+           WHERE close_time >= (SELECT min(_loaded_at) FROM conversions)
+             AND close_time < (SELECT max(_loaded_at) FROM conversions) + INTERVAL 1 MONTH
+             AND close_time <= (SELECT min(close_time) FROM moments
+                                WHERE close_time >= (SELECT max(_loaded_at) FROM conversions))),
+versions AS (
+  SELECT close_time, c.*, row_number() OVER (
+           PARTITION BY close_time, conversion_id ORDER BY _loaded_at DESC, user_id DESC NULLS LAST,
+           product_id DESC NULLS LAST, campaign_id DESC NULLS LAST, "timestamp" DESC NULLS LAST,
+           revenue DESC NULLS LAST) AS place
+  FROM closes JOIN conversions c ON c._loaded_at <= close_time),
+sums AS (SELECT close_time, CAST(date_trunc('month', "timestamp") AS DATE) AS month, count(*) AS n,
+                coalesce(sum(CAST(revenue AS DECIMAL(38, 6))), 0) AS money
+         FROM versions WHERE place = 1 AND "timestamp" IS NOT NULL GROUP BY ALL),
+months AS (SELECT month, min(close_time) AS since FROM sums GROUP BY month),
+reported AS (SELECT c.close_time, m.month, coalesce(n, 0) AS n, round(coalesce(money, 0), 2) AS revenue
+             FROM months m JOIN closes c ON c.close_time >= since
+             LEFT JOIN sums s ON s.close_time = c.close_time AND s.month = m.month)
+SELECT close_time, month, CAST(n AS BIGINT) AS conversions, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue - coalesce(lag(revenue) OVER (PARTITION BY month ORDER BY close_time), 0) AS DOUBLE)
+         AS revenue_change
+FROM reported
+"""
+
+
+def _history(table: str, key: str, columns: list[str]) -> str:
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in columns)
+    lags = ", ".join(f'lag("{c}") OVER w AS "before_{c}"' for c in columns)
+    changed = ", ".join(f"""CASE WHEN "{c}" IS DISTINCT FROM "before_{c}" THEN '{c}' END""" for c in columns)
+    return f"""
+SELECT '{table}' AS dataset, {key} AS record_key, _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY {key} ORDER BY _loaded_at) AS valid_to, changed_columns
+FROM (SELECT *, CASE WHEN first THEN [] ELSE list_filter([{changed}], lambda c: c IS NOT NULL) END AS changed_columns
+      FROM (SELECT *, {lags}, row_number() OVER w = 1 AS first
+            FROM (SELECT *, row_number() OVER (PARTITION BY {key}, _loaded_at ORDER BY {order}) AS place FROM {table})
+            WHERE place = 1 WINDOW w AS (PARTITION BY {key} ORDER BY _loaded_at)))
+WHERE first OR len(changed_columns) > 0"""
+
+
+DIMENSION_HISTORY = "\nUNION ALL\n".join([
+    _history("users", "user_id", ["name", "email", "segment", "signup_date"]),
+    _history("products", "product_id", ["name", "category", "price"]),
+    _history("campaigns", "campaign_id", ["name", "channel", "start_date", "end_date"])])
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""

@@ -1,8 +1,9 @@
 """Stored tables and published results, kept in the session catalog.
 
 A ``Warehouse`` is a root folder plus the namespaces (catalog databases) that
-live under it: ``raw``, ``staging``, ``warehouse`` (the campaign-day fact),
-``intermediate`` (views), ``marts_marketing`` and ``marts_product``.  SQL and BI
+live under it: ``raw``, ``staging``, ``history`` (past states of the dimensions),
+``warehouse`` (the campaign-day fact), ``intermediate`` (views), ``marts_marketing``
+and ``marts_product``.  SQL and BI
 clients read all of them by name.
 
 A stored table is a view of its newest version.  Each full replacement writes a
@@ -25,6 +26,7 @@ from adpulse.session import join_path, setting, spread_partitioned_writes
 RAW = "raw"
 STAGING = "staging"
 WAREHOUSE = "warehouse"
+HISTORY = "history"
 INTERMEDIATE = "intermediate"
 MARTS_MARKETING = "marts_marketing"
 MARTS_PRODUCT = "marts_product"
