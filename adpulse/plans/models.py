@@ -19,13 +19,12 @@ from adpulse.functions.metrics import wall_clock
 from adpulse.operators import campaign, products, timeseries
 from adpulse.operators.staging import max_loaded_at, stage
 from adpulse.plans import staged_store as store
+from adpulse.plans.releases import MARTS, publish_release
 from adpulse.plans.staged_store import staged_name
 from adpulse.plans.views import FACT, PLATFORM_DAILY, VIEWS, publish_views
 from adpulse.schemas import DATASETS, LOADED_AT, raw_schema
 from adpulse.sources.catalog import (
     INTERMEDIATE,
-    MARTS_MARKETING,
-    MARTS_PRODUCT,
     STAGING,
     WAREHOUSE,
     Warehouse,
@@ -43,10 +42,6 @@ from adpulse.sources.loader import (
 CAMPAIGN_PLATFORM = "campaign_platform"
 PUBLISHED = "_published_files"
 
-MARKETING_MARTS = ("campaign_insights", "campaign_summary", "channel_metrics",
-                   "platform_metrics", "conversion_funnel", "time_series")
-PRODUCT_MARTS = ("product_sales", "category_performance")
-
 RESULT_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("row_count", LongType(), False)])
 
@@ -188,7 +183,7 @@ def _append_new_dates(warehouse: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- results
 
 def publish_results(warehouse: Warehouse) -> None:
-    """Publish the four intermediate views and replace the eight marts."""
+    """Publish the four intermediate views, and the eight marts as one release."""
     conversions = staged(warehouse, "conversions")
     campaigns = staged(warehouse, "campaigns")
     items = staged(warehouse, "products")
@@ -199,20 +194,16 @@ def publish_results(warehouse: Warehouse) -> None:
 
     publish_views(warehouse)
 
-    marts = {
+    publish_release(warehouse, {
         "campaign_insights": campaign.campaign_insights(perf, campaigns),
         "campaign_summary": campaign.campaign_summary(with_platform, perf),
         "channel_metrics": campaign.channel_metrics(campaigns, perf),
         "platform_metrics": campaign.platform_metrics(with_platform, perf),
         "conversion_funnel": campaign.conversion_funnel(perf, with_platform),
         "time_series": timeseries.time_series(perf),
-    }
-    for name, df in marts.items():
-        warehouse.replace(df, MARTS_MARKETING, name)
-    warehouse.replace(products.product_sales(items, conversions, with_platform),
-                      MARTS_PRODUCT, "product_sales")
-    warehouse.replace(products.category_performance(items, conversions, campaigns),
-                      MARTS_PRODUCT, "category_performance")
+        "product_sales": products.product_sales(items, conversions, with_platform),
+        "category_performance": products.category_performance(items, conversions, campaigns),
+    })
 
 
 def result_counts(warehouse: Warehouse) -> DataFrame:
@@ -221,8 +212,7 @@ def result_counts(warehouse: Warehouse) -> DataFrame:
     rows = [(staged_name(d), warehouse.row_count(STAGING, staged_name(d))) for d in DATASETS]
     rows.append((FACT, warehouse.row_count(WAREHOUSE, FACT)))
     rows += [(v, warehouse.row_count(INTERMEDIATE, v)) for v in VIEWS]
-    rows += [(m, warehouse.row_count(MARTS_MARKETING, m)) for m in MARKETING_MARTS]
-    rows += [(m, warehouse.row_count(MARTS_PRODUCT, m)) for m in PRODUCT_MARTS]
+    rows += [(m, warehouse.row_count(namespace, m)) for m, namespace in MARTS.items()]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
