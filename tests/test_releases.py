@@ -3,9 +3,16 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from adpulse.plans import releases
+from adpulse.operators import campaign
+from adpulse.operators.staging import stage
+from adpulse.plans import models, releases
+from adpulse.schemas import raw_schema
 from adpulse.sources.catalog import Warehouse
+from adpulse.sources.datasets import land_batches
+from tests import fixtures
+from tests.test_incremental import same
 from tests.test_restarts import Stop, _StopsAt
 
 NAMES = ("campaign_insights", "time_series", "product_sales")
@@ -55,3 +62,22 @@ def test_releases_are_withdrawn_in_turn_and_only_some_are_kept(spark, warehouse)
     assert _shown(spark, warehouse) == [2, 2, 2]
     with pytest.raises(ValueError):
         releases.withdraw_release(warehouse)
+
+
+def test_the_scheduled_job_releases_the_marts_of_each_load(spark, warehouse, scratch):
+    """Two loads that land one after the other; the second changes what the first published."""
+    landing = f"{scratch}/landing"
+    raws = {name: spark.createDataFrame(rows, raw_schema(name)) for name, rows in fixtures.ROWS.items()}
+    for release, time in enumerate((fixtures.L1, fixtures.L2), 1):
+        for name, raw in raws.items():
+            land_batches(raw.filter(F.col("_loaded_at") == F.lit(time)), landing, name)
+        counts = {r.table_name: r.row_count for r in models.refresh_warehouse(spark, landing, warehouse).collect()}
+        assert len(releases.releases(warehouse)) == release
+        loaded = {name: stage(raw.filter(F.col("_loaded_at") <= F.lit(time)), name) for name, raw in raws.items()}
+        fact = campaign.campaign_daily_performance(loaded["ad_events"], loaded["conversions"])
+        assert counts["campaign_daily_performance"] == fact.count()
+        shown = warehouse.read(releases.MARTS["campaign_insights"], "campaign_insights")
+        assert same(shown, campaign.campaign_insights(fact, loaded["campaigns"]))
+        sales = warehouse.read(releases.MARTS["product_sales"], "product_sales")
+        assert {r.product_id: r.total_revenue for r in sales.collect()} == {
+            "p1": 100.0 if release == 1 else 150.0, "p2": 100.0, "p3": None}
