@@ -10,6 +10,8 @@ warehouse under the cluster's shared folder and return it read back by name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from adpulse.operators import (
     journeys,
     paths,
     products,
+    propensity,
     quality,
     removal,
     timeseries,
@@ -353,6 +356,12 @@ def conversion_paths(spark, folder):
     return paths.conversion_paths(i.campaigns, i.ad_events, i.conversions)
 
 
+def purchase_propensity(spark, folder, now=dt.datetime(2026, 10, 1, 0, 5)):
+    """The chance of every customer to buy in the 90 days after a moment."""
+    return propensity.purchase_propensity(
+        *(raw(spark, folder, dataset) for dataset in ("users", "ad_events", "conversions")), now)
+
+
 def revenue_restatement(spark, folder):
     """Each month's conversions and revenue as reported at every month-end close."""
     return history.revenue_restatement(raw(spark, folder, "conversions"))
