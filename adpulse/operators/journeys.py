@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from adpulse.functions.metrics import MONEY_TYPE, month_of, ratio
 from adpulse.schemas import LOADED_AT
+from adpulse.session import written
 
 TOUCH_TYPES = ("impression", "click")
 
@@ -72,69 +73,123 @@ def cohort_retention(conversions: DataFrame) -> DataFrame:
     )
 
 
-def _credit(campaign, first=(0, 0.0), last=(0, 0.0), linear=(0.0, 0.0)) -> F.Column:
-    """Credit of one campaign: conversions and revenue under each of the three rules."""
-    values = zip(("first", "last", "linear"), (first, last, linear))
-    parts = [F.lit(v).cast(t).alias(f"{rule}_{what}") if not isinstance(v, F.Column)
-             else v.cast(t).alias(f"{rule}_{what}")
-             for rule, pair in values
-             for v, what, t in zip(pair, ("conversions", "revenue"),
-                                   ("double" if rule == "linear" else "bigint",
-                                    "double" if rule == "linear" else MONEY_TYPE))]
-    return F.struct(campaign.alias("campaign_id"), *parts)
+_CARRIED, _TOUCH, _SALE = -1, 0, 1
+_CREDITS = {"first_touch_conversions": "bigint", "first_touch_revenue": MONEY_TYPE,
+            "last_touch_conversions": "bigint", "last_touch_revenue": MONEY_TYPE,
+            "linear_conversions": "double", "linear_revenue": "double"}
+# What a touch still needs from the hours after its own, and what a sale passes to the hours before.
+_OPEN = {"touches": "bigint", "shares": "double", "share_revenue": "double"}
 
 
-def touch_attribution(events: DataFrame, conversions: DataFrame) -> DataFrame:
-    """First-touch, last-touch and equal-share credit of campaigns for conversions.
+def _entry(campaign, **values) -> F.Column:
+    """Credit of one campaign; what is not given is 0."""
+    return F.struct(campaign.alias("campaign_id"), *[
+        F.coalesce(values.get(name, F.lit(0)), F.lit(0)).cast(kind).alias(name)
+        for name, kind in (_CREDITS | _OPEN).items()])
 
-    Touches and conversions of a customer form one timeline, and running
-    windows find the first touch, the last one and their number at every
-    conversion.  For equal shares a touch needs the sum of ``1 / touches`` over
-    the conversions after it, which is a running sum from the end.  So the work
-    grows with the events and conversions, never with their pairs.
-    """
+
+def _timeline(events: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Touches and conversions with their hour; conversions without a customer or a time too."""
     touches = events.filter(
         F.col("event_type").isin(*TOUCH_TYPES) & F.col("user_id").isNotNull()
         & F.col("campaign_id").isNotNull() & F.col("timestamp").isNotNull()
-    ).select("user_id", "timestamp", F.lit(0).alias("kind"), F.col("event_id").alias("id"),
+    ).select("user_id", "timestamp", F.lit(_TOUCH).alias("kind"), F.col("event_id").alias("id"),
              "campaign_id", F.lit(None).cast(MONEY_TYPE).alias("money"))
     sales = conversions.select(
-        "user_id", "timestamp", F.lit(1).alias("kind"), F.col("conversion_id").alias("id"),
+        "user_id", "timestamp", F.lit(_SALE).alias("kind"), F.col("conversion_id").alias("id"),
         F.lit(None).cast("string").alias("campaign_id"),
         F.coalesce(F.col("revenue").cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE)).alias("money"))
-    datable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    # Text, since truncating a time would take the session's time zone into account.
+    return touches.unionByName(sales).withColumn("hour", F.substring(F.col("timestamp").cast("string"), 1, 13))
+
+
+def _touches_before(timeline: DataFrame) -> DataFrame:
+    """For each hour of a customer, the touches of all earlier hours, as one row at its start."""
+    touch = F.when(F.col("kind") == _TOUCH, F.struct("timestamp", "id", "campaign_id"))
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        timeline.groupBy("user_id", "hour")
+        .agg(F.count(touch).alias("n"), F.min(touch).alias("first"), F.max(touch).alias("last"))
+        .select("user_id", "hour", F.lit(None).cast("timestamp_ntz").alias("timestamp"),
+                F.lit(_CARRIED).alias("kind"), F.lit("").alias("id"), F.lit(None).cast(MONEY_TYPE).alias("money"),
+                F.sum("n").over(earlier).alias("n"),
+                F.min("first").over(earlier)["campaign_id"].alias("opening"),
+                F.max("last").over(earlier)["campaign_id"].alias("closing"))
+        .filter("n > 0")
+    )
+
 
-    # A touch at the very moment of a conversion precedes it.
-    so_far = (Window.partitionBy("user_id").orderBy("timestamp", "kind", "id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    from_end = (Window.partitionBy("user_id")
-                .orderBy(F.desc("timestamp"), F.desc("kind"), F.desc("id"))
+def _hourly_credits(timeline: DataFrame) -> DataFrame:
+    """Credit per customer, hour and campaign, without equal shares of sales in later hours."""
+    rows = timeline.select(
+        "user_id", "hour", "timestamp", "kind", "id", "money", (F.col("kind") == _TOUCH).cast("bigint").alias("n"),
+        F.col("campaign_id").alias("opening"), F.col("campaign_id").alias("closing"),
+    ).unionByName(_touches_before(timeline))
+    # A touch at the very moment of a conversion precedes it; carried touches, without a time, come first.
+    hour = Window.partitionBy("user_id", "hour")
+    so_far = hour.orderBy("timestamp", "kind", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_end = (hour.orderBy(F.desc("timestamp"), F.desc("kind"), F.desc("id"))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_sale = F.col("kind") == 1
-    share = F.when(is_sale & (F.col("touches") > 0), 1 / F.col("touches"))
-    timeline = (
-        touches.unionByName(sales.filter(datable))
-        .withColumn("touches", F.count("campaign_id").over(so_far))
-        .withColumn("first_campaign", F.first("campaign_id", ignorenulls=True).over(so_far))
-        .withColumn("last_campaign", F.last("campaign_id", ignorenulls=True).over(so_far))
-        .withColumn("later_sales", F.sum(share).over(from_end))
-        .withColumn("later_money", F.sum(share * F.col("money").cast("double")).over(from_end))
+    share = F.when((F.col("kind") == _SALE) & (F.col("touches") > 0), 1 / F.col("touches"))
+    money, nobody, one = F.col("money"), F.lit(None).cast("string"), F.lit(1)
+    seen = (
+        rows.withColumn("touches", F.sum("n").over(so_far))
+        .withColumn("first_campaign", F.first("opening", ignorenulls=True).over(so_far))
+        .withColumn("last_campaign", F.last("closing", ignorenulls=True).over(so_far))
+        .withColumn("share", share).withColumn("share_revenue", share * money.cast("double"))
+        .withColumn("later_sales", F.sum("share").over(from_end))
+        .withColumn("later_revenue", F.sum("share_revenue").over(from_end))
+    )
+    touched = F.array(_entry(F.col("opening"), touches=one, linear_conversions=F.col("later_sales"),
+                             linear_revenue=F.col("later_revenue")))
+    sold = F.array(_entry(F.col("first_campaign"), first_touch_conversions=one, first_touch_revenue=money),
+                   _entry(F.col("last_campaign"), last_touch_conversions=one, last_touch_revenue=money),
+                   _entry(nobody, shares=F.col("share"), share_revenue=F.col("share_revenue")))
+    return seen.select("user_id", "hour", F.inline(
+        F.when(F.col("kind") == _TOUCH, touched)
+        .when((F.col("kind") == _SALE) & (F.col("touches") > 0), sold)
+        .when(F.col("kind") == _SALE, F.array(_uncredited())))
+    ).groupBy("user_id", "hour", "campaign_id").agg(*[F.sum(name).alias(name) for name in _CREDITS | _OPEN])
+
+
+def _uncredited() -> F.Column:
+    one, money = F.lit(1), F.col("money")
+    return _entry(F.lit(None).cast("string"), first_touch_conversions=one, first_touch_revenue=money,
+                  last_touch_conversions=one, last_touch_revenue=money, linear_conversions=one, linear_revenue=money)
+
+
+def touch_attribution(events: DataFrame, conversions: DataFrame) -> DataFrame:
+    """First-touch, last-touch and equal-share credit of campaigns for conversions.
+
+    Touches and conversions of a customer form one timeline, and running
+    windows find the first touch, the last one and their number at every
+    conversion.  For equal shares a touch needs the sum of ``1 / touches`` over
+    the conversions after it, which is a running sum from the end.  So the work
+    grows with the events and conversions, never with their pairs.
+
+    Timelines are cut by the hour.  Each hour gets the touches before it as one row,
+    and the shares of sales after it as one sum, so a placeholder customer with a
+    large share of all events is spread over as many tasks as there are hours.
+    """
+    timeline = written(_timeline(events, conversions), "touches")
+    datable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    hourly = written(_hourly_credits(timeline.filter(datable)), "touch-credits")
+    later = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    after = written(
+        hourly.groupBy("user_id", "hour").agg(F.sum("shares").alias("s"), F.sum("share_revenue").alias("r"))
+        .select("user_id", "hour", F.sum("s").over(later).alias("later_sales"), F.sum("r").over(later).alias("later_revenue"))
+        .filter("later_sales > 0"), "later-sales")
+    credits = hourly.join(after, ["user_id", "hour"], "left").select("campaign_id", *[
+        (F.col(name) + F.col("touches") * F.coalesce(f"later_{what}", F.lit(0.0))).alias(name) if what else F.col(name)
+        for name in _CREDITS
+        for what in [{"linear_conversions": "sales", "linear_revenue": "revenue"}.get(name)]])
+    undated = timeline.filter(~datable).select(F.inline(F.array(_uncredited()))).select("campaign_id", *_CREDITS)
+    return (
+        credits.unionByName(undated).groupBy("campaign_id").agg(*[F.sum(name).alias(name) for name in _CREDITS])
+        .filter((F.col("first_touch_conversions") > 0) | (F.col("linear_conversions") > 0))
+        .select("campaign_id", *[F.col(name).cast("double").alias(name) if name.endswith("revenue") else F.col(name)
+                                 for name in _CREDITS])
     )
-    money = F.col("money")
-    nobody = F.lit(None).cast("string")
-    uncredited = _credit(nobody, (1, money), (1, money), (1.0, money))
-    credits = timeline.filter(is_sale | F.col("later_sales").isNotNull()).select(F.inline(
-        F.when(~is_sale, F.array(_credit(F.col("campaign_id"), linear=(
-            F.col("later_sales"), F.col("later_money")))))
-        .when(F.col("touches") == 0, F.array(uncredited))
-        .otherwise(F.array(_credit(F.col("first_campaign"), first=(1, money)),
-                           _credit(F.col("last_campaign"), last=(1, money))))))
-    undated = sales.filter(~datable).select(F.inline(F.array(uncredited)))
-    rules = ("first_touch", "last_touch", "linear")
-    return credits.unionByName(undated).groupBy("campaign_id").agg(*[
-        total for rule in rules for total in (
-            F.sum(f"{rule.removesuffix('_touch')}_conversions").alias(f"{rule}_conversions"),
-            F.sum(f"{rule.removesuffix('_touch')}_revenue").cast("double").alias(f"{rule}_revenue"))])
 
 
 def _validity(versions: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
