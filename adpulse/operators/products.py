@@ -1,8 +1,8 @@
 """Product and category sales.
 
-These read staged conversions directly, so a conversion counts here whatever
-its campaign, even on a day without ad activity; that is why product revenue
-and marketing revenue do not reconcile.  Conversions are aggregated to the
+These read staged conversions, or the sums of them that ``daily_product_sales``
+keeps, so a conversion counts here whatever its campaign, even on a day without
+ad activity; that is why product revenue and marketing revenue do not reconcile.  Conversions are aggregated to the
 product (or product-month, product-channel ...) grain before any dimension is
 attached, so a product holding a large share of sales costs one partial
 aggregate per task, not a hot partition.
@@ -10,7 +10,7 @@ aggregate per task, not a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 from pyspark.sql.window import Window
@@ -19,9 +19,9 @@ from adpulse.functions.metrics import (
     MONEY_TYPE,
     count_sum,
     empty_if_null,
+    event_date,
     greatest_load,
     latest_load,
-    money_sum,
     month_of,
     nest_sorted,
     ratio,
@@ -29,30 +29,47 @@ from adpulse.functions.metrics import (
 from adpulse.schemas import LOADED_AT
 
 
-def _sums(conversions: DataFrame, *keys) -> DataFrame:
-    """Conversions of products reduced to one row per product and the given keys."""
+def daily_product_sales(conversions: DataFrame) -> DataFrame:
+    """Sales per product, campaign and day, which every report below can be made from.
+
+    Kept per day so that an incremental refresh recomputes only the days that changed.
+    Revenue stays an exact decimal, so reports from these sums equal those from conversions.
+    """
     return (
         conversions.filter(F.col("product_id").isNotNull())
+        .groupBy("product_id", "campaign_id", event_date("timestamp").alias("date"))
+        .agg(F.count(F.lit(1)).alias("conversions"),
+             F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("revenue"), latest_load())
+        .select("product_id", "campaign_id", "conversions", "revenue", LOADED_AT, "date")
+    )
+
+
+def _is_daily(sales: DataFrame) -> bool:
+    return "conversions" in sales.columns
+
+
+def _month(sales: DataFrame) -> Column:
+    return month_of("date" if _is_daily(sales) else "timestamp").alias("month")
+
+
+def _sums(sales: DataFrame, *keys) -> DataFrame:
+    """Sales of products reduced to one row per product and the given keys."""
+    return (
+        sales.filter(F.col("product_id").isNotNull())
         .groupBy("product_id", *keys)
-        .agg(F.count(F.lit(1)).alias("_count"),
+        .agg((count_sum("conversions") if _is_daily(sales) else F.count(F.lit(1))).alias("_count"),
              F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("_money"), latest_load())
     )
 
 
 def product_performance(products: DataFrame, conversions: DataFrame) -> DataFrame:
     """Conversions and revenue per staged product, unsold products included."""
-    sales = (
-        conversions.filter(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("conversions"), money_sum("revenue").alias("revenue"),
-             latest_load())
-    )
     return (
         products.select("product_id", "name", "category")
-        .join(sales, on="product_id", how="left")
+        .join(_sums(conversions), on="product_id", how="left")
         .select("product_id", "name", "category",
-                F.coalesce("conversions", F.lit(0).cast("bigint")).alias("conversions"),
-                "revenue", LOADED_AT)
+                F.coalesce("_count", F.lit(0).cast("bigint")).alias("conversions"),
+                F.col("_money").cast(DoubleType()).alias("revenue"), LOADED_AT)
     )
 
 
@@ -67,7 +84,7 @@ def _sales_by(sums: DataFrame, keys, count_name: str, revenue_name: str) -> Data
 
 def product_monthly_sales(products: DataFrame, conversions: DataFrame) -> DataFrame:
     """Conversions and revenue per product and calendar month."""
-    sums = _sums(conversions, month_of("timestamp").alias("month"))
+    sums = _sums(conversions, _month(conversions))
     return (
         sums.join(products.select("product_id"), on="product_id", how="left_semi")
         .select("product_id", "month", F.col("_count").alias("monthly_conversions"),
@@ -170,7 +187,7 @@ def category_monthly(products: DataFrame, conversions: DataFrame) -> DataFrame:
     Staged conversions hold one row per conversion_id, so counting rows is
     counting distinct conversions, without a distinct aggregate.
     """
-    rows = _sums(conversions, month_of("timestamp").alias("month")).join(
+    rows = _sums(conversions, _month(conversions)).join(
         products.select("product_id", "category"), on="product_id", how="inner")
     return _sales_by(rows, ["category", "month"],
                      "monthly_conversions", "monthly_revenue")

@@ -21,7 +21,7 @@ from adpulse.operators.staging import max_loaded_at, stage
 from adpulse.plans import staged_store as store
 from adpulse.plans.releases import MARTS, publish_release
 from adpulse.plans.staged_store import staged_name
-from adpulse.plans.views import FACT, PLATFORM_DAILY, VIEWS, publish_views
+from adpulse.plans.views import FACT, PLATFORM_DAILY, PRODUCT_DAILY, VIEWS, publish_views
 from adpulse.schemas import DATASETS, LOADED_AT, raw_schema
 from adpulse.sources.catalog import (
     INTERMEDIATE,
@@ -103,15 +103,22 @@ def _fact_from(events: DataFrame, conversions: DataFrame) -> DataFrame:
     return campaign.campaign_daily_performance(events, conversions).select(*campaign.FACT_COLUMNS)
 
 
+#: Tables with one partition for each day, made from staged events and conversions.  Every
+#: mart is built from them, so a run reads the staged rows of changed days only.
+DAILY = {
+    FACT: lambda events, conversions: _fact_from(events, conversions),
+    PLATFORM_DAILY: lambda events, conversions: campaign.daily_platform_counts(events),
+    PRODUCT_DAILY: lambda events, conversions: products.daily_product_sales(conversions),
+}
+
+
 def build_fact(warehouse: Warehouse) -> DataFrame:
-    """Store the campaign-day fact and the per-day platform counts, partitioned by date."""
-    events = staged(warehouse, "ad_events")
-    fact = warehouse.replace(_fact_from(events, staged(warehouse, "conversions")),
-                             WAREHOUSE, FACT, partition_by=["date"])
-    warehouse.replace(campaign.daily_platform_counts(events), WAREHOUSE, PLATFORM_DAILY,
-                      partition_by=["date"])
+    """Store the campaign-day fact, and the daily platform counts and product sales."""
+    for table, made_from in DAILY.items():
+        warehouse.replace(made_from(staged(warehouse, "ad_events"), staged(warehouse, "conversions")),
+                          WAREHOUSE, table, partition_by=["date"])
     store.clear_pending(warehouse)
-    return fact
+    return warehouse.read(WAREHOUSE, FACT)
 
 
 def refresh_fact(warehouse: Warehouse, mode: str = "changed_dates") -> DataFrame:
@@ -123,19 +130,16 @@ def refresh_fact(warehouse: Warehouse, mode: str = "changed_dates") -> DataFrame
     rebuild.  ``new_dates`` only appends dates after the fact's greatest date;
     earlier dates keep their old figures.
     """
-    if not (warehouse.exists(WAREHOUSE, FACT) and warehouse.exists(WAREHOUSE, PLATFORM_DAILY)):
+    if not all(warehouse.exists(WAREHOUSE, table) for table in DAILY):
         return build_fact(warehouse)
     if mode not in ("new_dates", "changed_dates"):
         raise ValueError(f"unknown refresh mode {mode!r}")
     dates = store.pending_dates(warehouse)
     if mode == "new_dates":
         # The dates it leaves stale stay listed for the next full refresh.
-        if dates:
-            replace_platform_dates(warehouse, dates)
+        _replace_dates(warehouse, [table for table in DAILY if table != FACT], dates)
         return _append_new_dates(warehouse)
-    if dates:
-        replace_fact_dates(warehouse, dates)
-        replace_platform_dates(warehouse, dates)
+    _replace_dates(warehouse, list(DAILY), dates)
     store.clear_pending(warehouse)
     return warehouse.read(WAREHOUSE, FACT)
 
@@ -147,25 +151,16 @@ def _staged_on(warehouse: Warehouse, dataset: str, dates: list) -> DataFrame:
             .select(*raw_schema(dataset).fieldNames()))
 
 
-def replace_fact_dates(warehouse: Warehouse, dates: list) -> None:
-    """Recompute the given dates of the fact from staging and swap them in."""
-    fresh = _fact_from(_staged_on(warehouse, "ad_events", dates),
-                       _staged_on(warehouse, "conversions", dates)).checkpoint(eager=True)
-    # One value per calendar day at most: a small, bounded list.
-    present = {r["date"] for r in fresh.select("date").distinct().collect()}
-    warehouse.replace_partitions(fresh, WAREHOUSE, FACT, partition_by=["date"])
-    warehouse.drop_partitions(WAREHOUSE, FACT, "date", [d for d in dates if d not in present])
-
-
-def replace_platform_dates(warehouse: Warehouse, dates: list) -> None:
-    """Recompute the per-day platform counts of the given dates."""
-    fresh = campaign.daily_platform_counts(
-        _staged_on(warehouse, "ad_events", dates)).checkpoint(eager=True)
-    # One value per calendar day at most: a small, bounded list.
-    present = {r["date"] for r in fresh.select("date").distinct().collect()}
-    warehouse.replace_partitions(fresh, WAREHOUSE, PLATFORM_DAILY, partition_by=["date"])
-    warehouse.drop_partitions(WAREHOUSE, PLATFORM_DAILY, "date",
-                              [d for d in dates if d not in present])
+def _replace_dates(warehouse: Warehouse, tables: list[str], dates: list) -> None:
+    """Recompute the given dates of the daily tables from staging and swap them in."""
+    if not dates:
+        return
+    for table in tables:
+        fresh = DAILY[table](*(_staged_on(warehouse, dataset, dates) for dataset in ("ad_events", "conversions")))
+        warehouse.replace_partitions(fresh, WAREHOUSE, table, partition_by=["date"])
+        # Reads few columns, and returns one value per calendar day at most.
+        present = {r["date"] for r in fresh.select("date").distinct().collect()}
+        warehouse.drop_partitions(WAREHOUSE, table, "date", [d for d in dates if d not in present])
 
 
 def _append_new_dates(warehouse: Warehouse) -> DataFrame:
@@ -184,9 +179,9 @@ def _append_new_dates(warehouse: Warehouse) -> DataFrame:
 
 def publish_results(warehouse: Warehouse) -> None:
     """Publish the four intermediate views, and the eight marts as one release."""
-    conversions = staged(warehouse, "conversions")
     campaigns = staged(warehouse, "campaigns")
     items = staged(warehouse, "products")
+    sales = warehouse.read(WAREHOUSE, PRODUCT_DAILY)
     perf = warehouse.read(WAREHOUSE, FACT)
     with_platform = warehouse.replace(
         campaign.campaign_platform_from_counts(campaigns, warehouse.read(WAREHOUSE, PLATFORM_DAILY)),
@@ -201,8 +196,8 @@ def publish_results(warehouse: Warehouse) -> None:
         "platform_metrics": campaign.platform_metrics(with_platform, perf),
         "conversion_funnel": campaign.conversion_funnel(perf, with_platform),
         "time_series": timeseries.time_series(perf),
-        "product_sales": products.product_sales(items, conversions, with_platform),
-        "category_performance": products.category_performance(items, conversions, campaigns),
+        "product_sales": products.product_sales(items, sales, with_platform),
+        "category_performance": products.category_performance(items, sales, campaigns),
     })
 
 

@@ -1,7 +1,7 @@
 """Four results that dashboards read as views over the stored tables.
 
 They are plain SQL, so the catalog keeps them: any session reads them by name,
-and they show new figures as soon as staging or the campaign-day fact change.
+and they show new figures as soon as staging or the daily tables change.
 Each gives the same rows as the operator of its name.
 """
 
@@ -16,6 +16,7 @@ from adpulse.sources.catalog import INTERMEDIATE, STAGING, WAREHOUSE, Warehouse
 
 FACT = "campaign_daily_performance"
 PLATFORM_DAILY = "campaign_platform_daily"
+PRODUCT_DAILY = "product_daily_sales"
 
 
 def _money(column: str) -> str:
@@ -67,9 +68,9 @@ PRODUCT_PERFORMANCE = f"""
 SELECT p.product_id, p.name, p.category, coalesce(s.conversions, 0L) AS conversions, s.revenue,
        s._loaded_at
 FROM {{products}} p LEFT JOIN (
-  SELECT product_id, count(*) AS conversions, {_money('revenue')} AS revenue,
+  SELECT product_id, sum(conversions) AS conversions, {_money('revenue')} AS revenue,
          max(_loaded_at) AS _loaded_at
-  FROM {{conversions}} WHERE product_id IS NOT NULL GROUP BY product_id) s
+  FROM {{product_daily}} GROUP BY product_id) s
 ON p.product_id = s.product_id
 """
 
@@ -86,8 +87,8 @@ def publish_views(warehouse: Warehouse) -> None:
     tables = {
         "fact": warehouse.name(WAREHOUSE, FACT),
         "platform_daily": warehouse.name(WAREHOUSE, PLATFORM_DAILY),
-        **{d: warehouse.name(STAGING, staged_name(d))
-           for d in ("campaigns", "products", "conversions")},
+        "product_daily": warehouse.name(WAREHOUSE, PRODUCT_DAILY),
+        **{d: warehouse.name(STAGING, staged_name(d)) for d in ("campaigns", "products")},
     }
     for name, query in VIEWS.items():
         warehouse.publish_view(query.format(**tables), INTERMEDIATE, name)

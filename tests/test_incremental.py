@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators import products
 from adpulse.operators.staging import merge_increment, newest_wins, stage, upsert
 from adpulse.plans import jobs, models
 from adpulse.schemas import raw_schema
@@ -163,3 +164,13 @@ def test_platform_from_daily_counts_equals_direct(spark, odd):
     via_days = campaign.campaign_platform_from_counts(
         campaigns, campaign.daily_platform_counts(events))
     assert same(direct, via_days)
+
+
+def test_product_reports_from_daily_sums_equal_those_from_conversions(spark, odd):
+    tables = [stage(jobs.raw(spark, odd, name), name) for name in ("products", "conversions", "campaigns")]
+    items, conversions, campaigns = tables
+    sums = products.daily_product_sales(conversions)
+    for report, others in ((products.product_performance, ()), (products.product_monthly_sales, ()),
+                           (products.category_monthly, ()), (products.category_performance, (campaigns,)),
+                           (products.product_channel_sales, (campaigns,))):
+        assert same(report(items, sums, *others), report(items, conversions, *others))

@@ -41,6 +41,8 @@ def _check(spark, warehouse, rows):
     fact = warehouse.read(models.WAREHOUSE, models.FACT).select(*models.campaign.FACT_COLUMNS)
     full = models.campaign.campaign_daily_performance(*(stage(raws[n], n) for n in DATED))
     assert same(fact, full.select(*models.campaign.FACT_COLUMNS))
+    sales = models.products.daily_product_sales(stage(raws["conversions"], "conversions"))
+    assert same(warehouse.read(models.WAREHOUSE, models.PRODUCT_DAILY), sales)
 
 
 @pytest.fixture()
@@ -65,7 +67,8 @@ def history(spark, scratch):
 #: Writes of one refresh in their order; a run is stopped before each of them in turn.
 WRITES = [(loader, "store_load"), (loader, "record_step"), (staged_store, "record_pending"),
           (Warehouse, "replace_partitions"), (Warehouse, "drop_partitions"), (models, "record_step"),
-          (models, "replace_fact_dates"), (models, "replace_platform_dates"),
+          (models, "_fact_from"), (models.campaign, "daily_platform_counts"),
+          (models.products, "daily_product_sales"),
           (staged_store, "clear_pending")]
 
 
