@@ -13,11 +13,12 @@ from adpulse.llm.storage import written
 
 
 def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterator[pa.RecordBatch]],
-               schema: str) -> DataFrame:
+               schema: str, parts: int | None = None) -> DataFrame:
     """Applies ``work`` to the rows of each value of ``key`` (a long).
 
     Like a grouped map, but groups are cut from sorted batches, which costs
-    little for very many small ones.
+    little for very many small ones.  ``parts`` is the number of tasks, if not
+    left to Spark.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_group: list[pa.RecordBatch] = []
@@ -34,7 +35,8 @@ def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterator[pa.R
         if open_group:
             yield from work(pa.Table.from_batches(open_group))
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    dealt = df.repartition(parts, key) if parts else df.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(run, schema)
 
 
 def in_chunk_pairs(members: DataFrame, group: str, sizes: DataFrame, most: int) -> DataFrame:

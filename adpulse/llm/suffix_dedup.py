@@ -16,6 +16,9 @@ id is decided exactly, over all documents, without ever sorting them as one:
 
 Copies within a task are settled before anything is shuffled, so a passage
 that a third of all documents hold sends one row per task.
+
+Texts and anchors are dealt to buckets whose number grows with the text, so a
+task needs the same memory however much there is.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ from adpulse.llm.storage import written
 
 WINDOW = 50
 PART = 24
+#: Bytes of text to a bucket.
+BUCKET_BYTES = 32 << 20
+#: Bytes of open runs, and number of their suffixes, that are sorted at once.
+SORTED_BYTES, SORTED_SUFFIXES = 4 << 20, 1 << 20
 #: Stands for a NULL id: behind all others.
 NO_ID = 2**63 - 1
 _LOW = np.uint64(0xFFFFFFFF)
@@ -174,14 +181,17 @@ def _match_runs(buckets: int):
 
 
 def _texts(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, bytes and offsets of the texts among a bucket's rows, in parts."""
+    """Ids, bytes and offsets of the texts among a bucket's rows, in parts of about 1 MB."""
     own = group.filter(pc.is_valid(group.column("id")))
     ids = own.column("id").to_numpy()
     open_ = zstandard.ZstdDecompressor().decompress
-    texts = [open_(t) for t in own.column("text").to_pylist()]
-    offsets = np.cumsum([0, *map(len, texts)])
-    for a, b in text_chunks(offsets):
-        yield ids[a:b], np.frombuffer(b"".join(texts[a:b]), np.uint8), offsets[a:b + 1] - offsets[a]
+    texts, first, size = [], 0, 0
+    for end, packed in enumerate(own.column("text").to_pylist(), 1):
+        texts.append(open_(packed))
+        size += len(texts[-1])
+        if size >= 1 << 20 or end == len(ids):
+            yield ids[first:end], np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+            texts, first, size = [], end, 0
 
 
 def _member(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -271,36 +281,64 @@ class SuffixSorter:
         return order
 
 
-def _sort_suffixes(buckets: int):
-    """Per open run, a bit for each window that an earlier document has too."""
-    def work(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        anchor, at, keys, ids, lengths = np.concatenate(
-            [np.frombuffer(x, np.int64).reshape(-1, 5) for x in group.column("a").to_pylist()]).T
-        data = np.frombuffer(b"".join(group.column("b").to_pylist()), np.uint8)
-        windows = lengths - WINDOW + 1
-        run = np.repeat(np.arange(len(ids)), windows)
-        inside = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-        starts = (np.cumsum(lengths) - lengths)[run] + inside
-        # Equal windows have their anchor at the same place and start alike, so only such are
-        # compared: for common anchors, that saves most of the rounds.
-        sorter = SuffixSorter(data)
-        alike = mixed_bits(anchor.astype(np.uint64)[run] + (at[run] - inside).astype(np.uint64)) \
+def _copied_windows(anchor: np.ndarray, at: np.ndarray, ids: np.ndarray, lengths: np.ndarray,
+                    data: np.ndarray) -> np.ndarray:
+    """Per run, a bit for each window that a smaller id has too; ``data`` has the runs one by one."""
+    windows = lengths - WINDOW + 1
+    masks = np.zeros(len(ids), np.uint64)
+    sorter = SuffixSorter(data)
+    view = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
+    run = np.repeat(np.arange(len(ids)), windows)
+    inside = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    begins = np.cumsum(lengths) - lengths
+    # Equal windows have their anchor at the same place and start alike, so only such are
+    # compared: for common anchors, that saves most of the rounds.  A very common anchor's
+    # windows are sorted place by place.
+    rounds = min(WINDOW - PART + 1, len(run) // SORTED_SUFFIXES + 1)
+    turn = (at[run] - inside) % rounds
+    for k in range(rounds):
+        chosen = np.flatnonzero(turn == k)
+        if not len(chosen):
+            continue
+        own, place = run[chosen], inside[chosen]
+        starts = begins[own] + place
+        alike = mixed_bits(anchor.astype(np.uint64)[own] + (at[own] - place).astype(np.uint64)) \
             ^ sorter.hashes.of(starts, starts + WINDOW // 2)
         order = sorter.sort(starts, alike)
-        place, owner = starts[order], ids[run[order]]
+        sorted_, owner = starts[order], ids[own[order]]
         near = np.flatnonzero(alike[order][1:] == alike[order][:-1])
-        near = near[sorter.common(place[near], place[near + 1]) == WINDOW]
-        view = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
+        near = near[sorter.common(sorted_[near], sorted_[near + 1]) == WINDOW]
         new = np.ones(len(order), bool)
         for part in np.array_split(near, len(near) // 100_000 + 1):
-            new[part + 1] = (view[place[part]] != view[place[part + 1]]).any(1)
+            new[part + 1] = (view[sorted_[part]] != view[sorted_[part + 1]]).any(1)
         first = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
-        found = np.zeros(len(order), np.uint64)
-        found[order] = owner > first
-        masks = np.add.reduceat(found << inside.astype(np.uint64), np.cumsum(windows) - windows)
-        hit = masks > 0
+        copied = order[owner > first]
+        np.bitwise_or.at(masks, own[copied], np.uint64(1) << place[copied].astype(np.uint64))
+    return masks
+
+
+def _sort_suffixes(buckets: int):
+    """Per open run, a bit for each window that an earlier document has too."""
+    def work(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 5) for x in group.column("a").to_pylist()])
+        data = np.frombuffer(b"".join(group.column("b").to_pylist()), np.uint8)
+        begins = np.cumsum(table[:, 4]) - table[:, 4]
+        order = np.argsort(table[:, 0], kind="stable")
+        table, begins = table[order], begins[order]
+        # Windows are only equal under one anchor, so anchors are taken a few at a time.
+        edges = np.flatnonzero(np.append(True, table[1:, 0] != table[:-1, 0]))
+        edges = np.append(edges, len(table))
+        found = []
+        for a, b in text_chunks(np.append(0, np.cumsum(table[:, 4]))[edges], SORTED_BYTES):
+            rows = slice(edges[a], edges[b])
+            anchor, at, keys, ids, lengths = table[rows].T
+            places = np.repeat(begins[rows] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+            masks = _copied_windows(anchor, at, ids, lengths, data[places])
+            hit = masks > 0
+            found.append((ids[hit], keys[hit], masks[hit]))
+        ids, keys, masks = (np.concatenate(c) for c in zip(*found))
         yield from _rows([(k, _MASKS, _packed(a), _packed(b), None) for k, a, b in _by_bucket(
-            _bucket(ids[hit], buckets), keys[hit].view(np.uint64), masks[hit])], _NAMES, _KINDS)
+            _bucket(ids, buckets), keys.view(np.uint64), masks)], _NAMES, _KINDS)
     return work
 
 
@@ -335,6 +373,12 @@ def _cut(group: pa.Table) -> Iterator[pa.RecordBatch]:
                          [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.string()])
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """One bucket for each shuffle partition, and more where those would hold too much text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The byte spans to remove from each text, and the SHA-256 of what is left.
 
@@ -343,8 +387,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     row without id comes after all others; rows that share an id are one
     document and lose nothing to each other.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs)
     own = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,13 +404,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return texts.unionByName(marks.select("bucket", "a", "b"), allowMissingColumns=True)
 
     runs = written(map_groups(own.mapInArrow(_find_runs(buckets), _SCHEMA), "bucket",
-                              _match_runs(buckets), _SCHEMA), "runs")
+                              _match_runs(buckets), _SCHEMA, buckets), "runs")
     open_runs = map_groups(with_marks(runs.where(F.col("kind") == _OPEN)), "bucket",
-                           _open_texts(buckets), _SCHEMA)
-    masks = map_groups(open_runs, "bucket", _sort_suffixes(buckets), _SCHEMA)
+                           _open_texts(buckets), _SCHEMA, buckets)
+    masks = map_groups(open_runs, "bucket", _sort_suffixes(buckets), _SCHEMA, buckets)
     return map_groups(
         with_marks(runs.where(F.col("kind") == _COPIED).union(masks)), "bucket", _cut,
-        "id long, n_bytes long, starts array<long>, ends array<long>, kept_sha256 string").select(
+        "id long, n_bytes long, starts array<long>, ends array<long>, kept_sha256 string", buckets).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "starts", "ends", "kept_sha256")
 
 

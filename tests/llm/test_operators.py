@@ -147,6 +147,42 @@ def test_repeated_spans(docs, rows):
     assert found[40][1] == found[40][0] > 0
 
 
+def test_repeated_spans_in_small_buckets(spark, monkeypatch):
+    """More text makes more buckets, not larger ones; the result does not depend on their size."""
+    rnd = np.random.default_rng(5)
+    phrase = "a phrase that stands in every one of these texts"
+    # Made-up texts: one phrase between random letters, some of which recur around it.
+    sides = ["".join(rnd.choice(list("abcdefgh "), 30)) for _ in range(8)]
+    rows = [(i, sides[rnd.integers(8)] + phrase + sides[rnd.integers(8)] + str(i)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {tuple(r) for r in suffix_dedup.repeat_report(docs).collect()}
+    before = suffix_dedup.bucket_count(docs)
+    for name, value in (("BUCKET_BYTES", 1000), ("SORTED_BYTES", 500), ("SORTED_SUFFIXES", 100)):
+        monkeypatch.setattr(suffix_dedup, name, value)
+    assert suffix_dedup.bucket_count(docs) > before
+    assert suffix_dedup.bucket_count(docs.union(docs)) == pytest.approx(2 * suffix_dedup.bucket_count(docs), abs=1)
+    assert {tuple(r) for r in suffix_dedup.repeat_report(docs).collect()} == whole
+
+    seen, removed = set(), {}
+    for i, text in rows:
+        own = [text[k:k + 50] for k in range(len(text) - 49)]
+        removed[i] = len({k + j for k, w in enumerate(own) if w in seen for j in range(50)})
+        seen.update(own)
+    assert {r[0]: r[2] for r in whole} == removed
+
+
+def test_most_common_anchor_is_sorted_by_parts(monkeypatch):
+    """The windows around one anchor may be sorted place by place, with the same outcome."""
+    rnd = np.random.default_rng(6)
+    lengths = np.full(400, 70)
+    data = np.concatenate([np.concatenate((rnd.integers(0, 2, 3).repeat(7), np.arange(28), rnd.integers(0, 2, 3).repeat(7)))
+                           for _ in lengths]).astype(np.uint8)
+    runs = np.full(400, 9), np.full(400, 23), rnd.permutation(400), lengths, data
+    whole = suffix_dedup._copied_windows(*runs)
+    monkeypatch.setattr(suffix_dedup, "SORTED_SUFFIXES", 500)
+    assert whole.any() and (suffix_dedup._copied_windows(*runs) == whole).all()
+
+
 def test_suffix_sorter_orders_like_bytes():
     data = np.frombuffer(b"abracadabra-abracadabra-abra" + b"a" * 50, np.uint8)
     starts = np.arange(28)
