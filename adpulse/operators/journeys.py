@@ -17,6 +17,8 @@ from adpulse.schemas import LOADED_AT
 from adpulse.session import written
 
 TOUCH_TYPES = ("impression", "click")
+#: Rows from which on a customer's timeline is cut by the hour.
+LONG_TIMELINE = 10_000
 
 
 def campaign_reach(events: DataFrame) -> DataFrame:
@@ -73,6 +75,20 @@ def cohort_retention(conversions: DataFrame) -> DataFrame:
     )
 
 
+def cut_long_timelines(rows: DataFrame, at: str) -> DataFrame:
+    """Adds ``hour``: that of ``at`` for customers with very many rows, NULL for all others.
+
+    Windows over ``user_id`` and ``hour`` then take most timelines whole, and spread
+    those of placeholder customers over many tasks.  Only the ids of such customers are
+    broadcast, one for every ``LONG_TIMELINE`` rows at most.
+    """
+    long = rows.groupBy("user_id").count().where(F.col("count") > LONG_TIMELINE).select(
+        "user_id", F.lit(True).alias("_long"))
+    # Text, since truncating a time would take the session's time zone into account.
+    return rows.join(F.broadcast(long), "user_id", "left").withColumn(
+        "hour", F.when(F.col("_long"), F.substring(F.col(at).cast("string"), 1, 13))).drop("_long")
+
+
 _CARRIED, _TOUCH, _SALE = -1, 0, 1
 _CREDITS = {"first_touch_conversions": "bigint", "first_touch_revenue": MONEY_TYPE,
             "last_touch_conversions": "bigint", "last_touch_revenue": MONEY_TYPE,
@@ -89,7 +105,7 @@ def _entry(campaign, **values) -> F.Column:
 
 
 def _timeline(events: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Touches and conversions with their hour; conversions without a customer or a time too."""
+    """Touches and conversions; conversions without a customer or a time too."""
     touches = events.filter(
         F.col("event_type").isin(*TOUCH_TYPES) & F.col("user_id").isNotNull()
         & F.col("campaign_id").isNotNull() & F.col("timestamp").isNotNull()
@@ -99,16 +115,15 @@ def _timeline(events: DataFrame, conversions: DataFrame) -> DataFrame:
         "user_id", "timestamp", F.lit(_SALE).alias("kind"), F.col("conversion_id").alias("id"),
         F.lit(None).cast("string").alias("campaign_id"),
         F.coalesce(F.col("revenue").cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE)).alias("money"))
-    # Text, since truncating a time would take the session's time zone into account.
-    return touches.unionByName(sales).withColumn("hour", F.substring(F.col("timestamp").cast("string"), 1, 13))
+    return touches.unionByName(sales)
 
 
 def _touches_before(timeline: DataFrame) -> DataFrame:
-    """For each hour of a customer, the touches of all earlier hours, as one row at its start."""
+    """For each hour of a long timeline, the touches of all earlier hours, as one row at its start."""
     touch = F.when(F.col("kind") == _TOUCH, F.struct("timestamp", "id", "campaign_id"))
     earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        timeline.groupBy("user_id", "hour")
+        timeline.filter(F.col("hour").isNotNull()).groupBy("user_id", "hour")
         .agg(F.count(touch).alias("n"), F.min(touch).alias("first"), F.max(touch).alias("last"))
         .select("user_id", "hour", F.lit(None).cast("timestamp_ntz").alias("timestamp"),
                 F.lit(_CARRIED).alias("kind"), F.lit("").alias("id"), F.lit(None).cast(MONEY_TYPE).alias("money"),
@@ -167,13 +182,15 @@ def touch_attribution(events: DataFrame, conversions: DataFrame) -> DataFrame:
     the conversions after it, which is a running sum from the end.  So the work
     grows with the events and conversions, never with their pairs.
 
-    Timelines are cut by the hour.  Each hour gets the touches before it as one row,
+    Long timelines are cut by the hour.  Each hour gets the touches before it as one row,
     and the shares of sales after it as one sum, so a placeholder customer with a
     large share of all events is spread over as many tasks as there are hours.
     """
     timeline = written(_timeline(events, conversions), "touches")
     datable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
-    hourly = written(_hourly_credits(timeline.filter(datable)), "touch-credits")
+    cut = cut_long_timelines(timeline.filter(datable), "timestamp")
+    whole = _hourly_credits(cut.filter(F.col("hour").isNull())).select("campaign_id", *_CREDITS)
+    hourly = written(_hourly_credits(cut.filter(F.col("hour").isNotNull())), "touch-credits")
     later = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     after = written(
         hourly.groupBy("user_id", "hour").agg(F.sum("shares").alias("s"), F.sum("share_revenue").alias("r"))
@@ -185,7 +202,7 @@ def touch_attribution(events: DataFrame, conversions: DataFrame) -> DataFrame:
         for what in [{"linear_conversions": "sales", "linear_revenue": "revenue"}.get(name)]])
     undated = timeline.filter(~datable).select(F.inline(F.array(_uncredited()))).select("campaign_id", *_CREDITS)
     return (
-        credits.unionByName(undated).groupBy("campaign_id").agg(*[F.sum(name).alias(name) for name in _CREDITS])
+        whole.unionByName(credits).unionByName(undated).groupBy("campaign_id").agg(*[F.sum(name).alias(name) for name in _CREDITS])
         .filter((F.col("first_touch_conversions") > 0) | (F.col("linear_conversions") > 0))
         .select("campaign_id", *[F.col(name).cast("double").alias(name) if name.endswith("revenue") else F.col(name)
                                  for name in _CREDITS])

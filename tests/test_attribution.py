@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from adpulse.operators import journeys
 from adpulse.operators.journeys import touch_attribution
 
 START = dt.datetime(2026, 3, 29)
@@ -55,5 +56,18 @@ def test_credits_equal_a_plain_count(spark, seed, zone):
         assert list(row)[1:] == pytest.approx(expected[row[0]])
 
 
+@pytest.mark.parametrize("rows", [0, 20])
+def test_credits_with_long_timelines_cut_by_the_hour(spark, monkeypatch, rows):
+    monkeypatch.setattr(journeys, "LONG_TIMELINE", rows)
+    test_credits_equal_a_plain_count(spark, 4, "Europe/Berlin")
+
+
+def test_only_long_timelines_are_cut(spark):
+    rows = spark.range(journeys.LONG_TIMELINE + 2).selectExpr(
+        "if(id = 0, 'one', 'everyone') AS user_id", "timestamp_ntz'2026-03-29 02:30:00' AS at")
+    got = journeys.cut_long_timelines(rows, "at").distinct().collect()
+    assert {tuple(r)[::2] for r in got} == {("one", None), ("everyone", "2026-03-29 02")}
+
+
 def test_without_rows_there_is_no_credit(spark):
     assert touch_attribution(spark.createDataFrame([], EVENTS), spark.createDataFrame([], SALES)).collect() == []
