@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from adpulse.operators.journeys import TOUCH_TYPES
+from adpulse.operators.journeys import TOUCH_TYPES, cut_long_timelines
 from adpulse.session import written
 
 RESULT = StructType([StructField("channel", StringType()), StructField("journeys", LongType()),
@@ -44,14 +44,13 @@ def journey_steps(campaigns: DataFrame, events: DataFrame, conversions: DataFram
     ``end`` is ``converted`` or ``lost`` after a journey's last touch, else NULL;
     ``user_id`` and ``sale`` name the journey (``sale`` is NULL if none came).
 
-    A timeline is cut by the hour, and what happened just before and after an hour
+    A long timeline is cut by the hour, and what happened just before and after an hour
     is added to it, so a placeholder customer with a large share of all events is
     spread over as many tasks as there are hours.
     """
-    rows = written(_timeline(campaigns, events, conversions).withColumn(
-        "hour", F.date_trunc("hour", "at").cast("timestamp_ntz")), "timeline")
+    rows = cut_long_timelines(written(_timeline(campaigns, events, conversions), "timeline"), "at")
     row = F.struct("at", "kind", "id", "channel")
-    hours = rows.groupBy("user_id", "hour").agg(
+    hours = rows.where("hour is not null").groupBy("user_id", "hour").agg(
         F.min(row).alias("first"), F.max(row).alias("last"),
         F.min(F.when(F.col("kind") == _SALE, row)).alias("sale"))
     by_hour = Window.partitionBy("user_id").orderBy("hour")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from adpulse.functions.components import connected
-from adpulse.operators import baskets, identity, removal
+from adpulse.operators import baskets, identity, journeys, removal
 
 LOADED = dt.datetime(2026, 1, 1)
 
@@ -166,3 +166,9 @@ def test_nothing_converted_or_nothing_touched(spark):
     assert [tuple(r) for r in removal.channel_removal_effect(campaigns, events, sales).collect()] == [
         ("Email", 1, None, None)]
     assert removal.channel_removal_effect(campaigns, events.limit(0), sales).collect() == []
+
+
+@pytest.mark.parametrize("rows", [0, 20])
+def test_removal_effect_with_long_timelines_cut_by_the_hour(spark, monkeypatch, rows):
+    monkeypatch.setattr(journeys, "LONG_TIMELINE", rows)
+    test_removal_effect_equals_plain_journeys(spark)
