@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from adpulse.functions.components import connected
-from adpulse.operators import baskets, identity, journeys, removal
+from adpulse.operators import baskets, identity, journeys, paths, removal
 
 LOADED = dt.datetime(2026, 1, 1)
 
@@ -172,3 +172,20 @@ def test_nothing_converted_or_nothing_touched(spark):
 def test_removal_effect_with_long_timelines_cut_by_the_hour(spark, monkeypatch, rows):
     monkeypatch.setattr(journeys, "LONG_TIMELINE", rows)
     test_removal_effect_equals_plain_journeys(spark)
+
+
+def test_paths_do_not_depend_on_where_timelines_are_cut(spark, monkeypatch):
+    """Ads and purchases are made up for the test."""
+    campaigns = spark.createDataFrame([(f"c{i}", f"channel {i % 3}") for i in range(5)], "campaign_id string, channel string")
+    moment = "timestamp_ntz'2026-03-01' + make_interval(0, 0, 0, 0, 0, {} * id % 2000) AS timestamp"
+    user = "if(id % 3 = 0, 'everyone', concat('u', id % 7)) AS user_id"
+    events = spark.range(300).selectExpr("concat('e', id) AS event_id", user, "concat('c', id * id % 5) AS campaign_id",
+                                         "'click' AS event_type", moment.format(37))
+    sales = spark.range(60).selectExpr("concat('v', id) AS conversion_id", user, moment.format(91), "1.5D AS revenue")
+
+    def found():
+        return sorted(map(tuple, paths.conversion_paths(campaigns, events, sales).collect()))
+
+    whole = found()
+    monkeypatch.setattr(journeys, "LONG_TIMELINE", 5)
+    assert found() == whole and sum(row[1] for row in whole) == 60
