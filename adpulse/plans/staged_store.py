@@ -113,7 +113,11 @@ def merge_latest(warehouse: Warehouse, latest: DataFrame, dataset: str, *,
         store_staged(warehouse, merged, dataset)
         return []
 
-    latest = _with_part(stage(latest, dataset)).checkpoint(eager=True)
+    if keep_newer_stored:
+        # Versions compete with the stored ones below, so each is shuffled once only.
+        latest = _with_part(latest.filter(F.col(key).isNotNull()))
+    else:
+        latest = _with_part(stage(latest, dataset)).checkpoint(eager=True)
     replaced = stored.join(latest.select(key), on=key, how="left_semi").select(PART)
     touched = _distinct_dates(latest.select(PART).unionByName(replaced))
     if not touched:

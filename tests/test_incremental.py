@@ -45,6 +45,12 @@ def test_merge_increment_equals_full_staging(spark, odd, month):
     assert same(merge_increment(merged, raw, "conversions"), merged)
 
 
+def test_newest_wins_shuffles_each_version_once(spark, odd):
+    raw = jobs.raw(spark, odd, "ad_events")
+    merged = newest_wins(raw, raw, "ad_events")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_upsert_and_newest_wins(spark):
     schema = raw_schema("campaigns")
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
