@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adpulse.functions.metrics import wall_clock
 from adpulse.operators import campaign, products, timeseries
-from adpulse.operators.staging import max_loaded_at, stage
+from adpulse.operators.staging import max_loaded_at
 from adpulse.plans import staged_store as store
 from adpulse.plans.releases import MARTS, publish_release
 from adpulse.plans.staged_store import staged_name
@@ -56,7 +56,7 @@ def build_staging(warehouse: Warehouse, datasets=DATASETS) -> None:
     """Store the current version of every key of the datasets, in full."""
     for dataset in datasets:
         loads = unmerged_loads(warehouse, dataset)
-        store.store_staged(warehouse, stage(read_raw(warehouse, dataset), dataset), dataset)
+        store.store_latest(warehouse, read_raw(warehouse, dataset), dataset)
         record_step(warehouse, dataset, loads, MERGED)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adpulse.functions.metrics import event_date
-from adpulse.operators.staging import newest_wins, stage, upsert
+from adpulse.operators.staging import KEY_ID, newest_wins, scattered_keys, stage, stage_by_date, upsert
 from adpulse.schemas import key_of, raw_schema
+from adpulse.session import spread_partitioned_writes
 from adpulse.sources.catalog import STAGING, WAREHOUSE, Warehouse
 
 PART = "_event_date"
@@ -64,6 +65,17 @@ def store_staged(warehouse: Warehouse, df: DataFrame, dataset: str) -> DataFrame
     return read_staged(warehouse, dataset)
 
 
+def store_latest(warehouse: Warehouse, raw: DataFrame, dataset: str) -> DataFrame:
+    """Replace a staged table in full with the current records of a log of versions."""
+    raw = raw.select(*raw_schema(dataset).fieldNames())
+    if not is_dated(dataset):
+        return store_staged(warehouse, stage(raw, dataset), dataset)
+    raw = _with_part(raw)
+    current = stage_by_date(raw, dataset, PART, scattered_keys(raw, key_of(dataset), PART))
+    warehouse.replace(current, STAGING, staged_name(dataset), partition_by=[PART], gather=False)
+    return read_staged(warehouse, dataset)
+
+
 def record_pending(warehouse: Warehouse, dataset: str, dates: list) -> None:
     if not dates:
         return
@@ -98,7 +110,7 @@ def merge_latest(warehouse: Warehouse, latest: DataFrame, dataset: str, *,
     columns = raw_schema(dataset).fieldNames()
     latest = latest.select(*columns)
     if not warehouse.exists(STAGING, staged_name(dataset)):
-        store_staged(warehouse, stage(latest, dataset), dataset)
+        store_latest(warehouse, latest, dataset)
         if not is_dated(dataset):
             return []
         dates = _distinct_dates(_with_part(read_staged(warehouse, dataset)))
@@ -113,22 +125,31 @@ def merge_latest(warehouse: Warehouse, latest: DataFrame, dataset: str, *,
         store_staged(warehouse, merged, dataset)
         return []
 
+    scattered = None
     if keep_newer_stored:
         # Versions compete with the stored ones below, so each is shuffled once only.
         latest = _with_part(latest.filter(F.col(key).isNotNull()))
+        scattered = scattered_keys(stored.select(key, PART).unionByName(latest.select(key, PART)), key, PART)
     else:
         latest = _with_part(stage(latest, dataset)).checkpoint(eager=True)
-    replaced = stored.join(latest.select(key), on=key, how="left_semi").select(PART)
-    touched = _distinct_dates(latest.select(PART).unionByName(replaced))
+    if scattered is None:
+        replaced = stored.join(latest.select(key), on=key, how="left_semi")
+    else:  # other keys are replaced on the date of their new version
+        replaced = stored.join(scattered, F.xxhash64(key) == scattered[KEY_ID], "left_semi")
+    touched = _distinct_dates(latest.select(PART).unionByName(replaced.select(PART)))
     if not touched:
         return []
     record_pending(warehouse, dataset, touched)
-    affected = stored.filter(date_filter(PART, touched)).select(*columns)
-    merged = (newest_wins(affected, latest.select(*columns), dataset) if keep_newer_stored
-              else upsert(affected, latest.select(*columns), key))
-    merged = _with_part(merged).checkpoint(eager=True)
+    affected = stored.filter(date_filter(PART, touched)).select(*latest.columns)
+    if keep_newer_stored:
+        merged = stage_by_date(affected.unionByName(latest), dataset, PART, scattered)
+    else:
+        merged = upsert(affected, latest, key)
+    with spread_partitioned_writes(merged.sparkSession):
+        merged = merged.checkpoint(eager=True)
     present = set(_distinct_dates(merged))
-    warehouse.replace_partitions(merged, STAGING, staged_name(dataset), partition_by=[PART])
+    warehouse.replace_partitions(merged, STAGING, staged_name(dataset), partition_by=[PART],
+                                 gather=not keep_newer_stored)
     emptied = [d for d in touched if d not in present]
     warehouse.drop_partitions(STAGING, staged_name(dataset), PART, emptied)
     return touched

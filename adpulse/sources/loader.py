@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.schemas import DATASETS, raw_schema
+from adpulse.session import COMPRESSION
 from adpulse.sources.catalog import RAW, Warehouse
 from adpulse.sources.datasets import read_batches
 
@@ -38,7 +39,7 @@ def create_raw_tables(warehouse: Warehouse) -> None:
         ddl = raw_schema(dataset).toDDL()
         warehouse.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {warehouse.name(RAW, dataset)} ({ddl}, {LOAD} STRING) "
-            f"USING parquet PARTITIONED BY ({LOAD})")
+            f"USING parquet OPTIONS (compression '{COMPRESSION}') PARTITIONED BY ({LOAD})")
 
 
 def landed_folders(spark: SparkSession, landing: str) -> list[str]:
