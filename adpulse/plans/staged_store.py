@@ -13,18 +13,23 @@ stored whole and replaced on merge.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adpulse.functions.metrics import event_date
-from adpulse.operators.staging import KEY_ID, newest_wins, scattered_keys, stage, stage_by_date, upsert
+from adpulse.operators.staging import (KEY_ID, keys_to_compare, newest_wins, scattered_keys, stage,
+                                       stage_by_date, upsert)
 from adpulse.schemas import key_of, raw_schema
 from adpulse.session import spread_partitioned_writes
 from adpulse.sources.catalog import STAGING, WAREHOUSE, Warehouse
 
 PART = "_event_date"
 PENDING = "_pending_dates"
+#: A merge adds a file to each date it touches, and packs the dates that have more than this.
+MOST_FILES = 20
 PENDING_SCHEMA = StructType([StructField("dataset", StringType(), False),
                              StructField("date", DateType(), True)])
 
@@ -129,7 +134,7 @@ def merge_latest(warehouse: Warehouse, latest: DataFrame, dataset: str, *,
     if keep_newer_stored:
         # Versions compete with the stored ones below, so each is shuffled once only.
         latest = _with_part(latest.filter(F.col(key).isNotNull()))
-        scattered = scattered_keys(stored.select(key, PART).unionByName(latest.select(key, PART)), key, PART)
+        scattered, compared = keys_to_compare(stored, latest, key, PART)
     else:
         latest = _with_part(stage(latest, dataset)).checkpoint(eager=True)
     if scattered is None:
@@ -142,7 +147,8 @@ def merge_latest(warehouse: Warehouse, latest: DataFrame, dataset: str, *,
     record_pending(warehouse, dataset, touched)
     affected = stored.filter(date_filter(PART, touched)).select(*latest.columns)
     if keep_newer_stored:
-        merged = stage_by_date(affected.unionByName(latest), dataset, PART, scattered)
+        competing, settled = _split(affected, key, compared, _crowded(stored, touched))
+        merged = stage_by_date(competing.unionByName(latest), dataset, PART, scattered).unionByName(settled)
     else:
         merged = upsert(affected, latest, key)
     with spread_partitioned_writes(merged.sparkSession):
@@ -155,6 +161,25 @@ def merge_latest(warehouse: Warehouse, latest: DataFrame, dataset: str, *,
     return touched
 
 
+def _split(stored: DataFrame, key: str, compared: DataFrame | None,
+           crowded: list) -> tuple[DataFrame, DataFrame]:
+    """Stored rows that a merge brings together with new ones, and those that it leaves where they are."""
+    if compared is None:
+        return stored, stored.filter(F.lit(False))
+    packed = F.coalesce(date_filter(PART, crowded), F.lit(False))
+    others = stored.filter(~packed)
+    same_key = F.xxhash64(key) == compared[KEY_ID]
+    return (stored.filter(packed).unionByName(others.join(compared, same_key, "left_semi")),
+            others.join(compared, same_key, "left_anti"))
+
+
+def _crowded(stored: DataFrame, dates: list) -> list:
+    """Those of the dates that are stored in too many files."""
+    files = Counter(path.split("/")[-2] for path in stored.inputFiles())
+    return [d for d in dates
+            if files[f"{PART}={'__HIVE_DEFAULT_PARTITION__' if d is None else d}"] > MOST_FILES]
+
+
 def _distinct_dates(df: DataFrame) -> list:
     """Distinct partition dates of a frame; one per calendar day at most, so small."""
     rows = df.select(PART).distinct().collect()

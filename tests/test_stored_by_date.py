@@ -44,6 +44,33 @@ def test_rows_of_a_date_come_together_and_equal_staging(spark, versions, monkeyp
     assert (most == 1) == ("ROWS_OF_DATE" not in limits)
 
 
+@pytest.mark.parametrize("limits", [{}, {"MOST_SCATTERED": 0}, {"MOST_COMPARED": 0}, {"MOST_VERSIONS": 1}])
+def test_merging_moves_new_rows_only(spark, scratch, versions, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(staging, name, value)
+    monkeypatch.setattr(staged_store, "MOST_FILES", 2)
+    shuffled = []
+    by_date = staging.stage_by_date
+
+    def watched(rows, *args):
+        shuffled.append(rows.count())
+        return by_date(rows, *args)
+
+    monkeypatch.setattr(staged_store, "stage_by_date", watched)
+    warehouse = Warehouse(spark, scratch, prefix=f"z{uuid.uuid4().hex[:8]}_")
+    raw = versions.filter(F.coalesce(PART, F.lit(dt.date(2026, 3, 1))) < dt.date(2026, 3, 8)).filter(
+        F.coalesce(PART, F.lit(dt.date(2026, 3, 1))) >= dt.date(2026, 2, 20)).drop(PART)
+    share = F.pmod(F.xxhash64(*raw.columns), F.lit(4))
+    for part in range(4):  # versions of a key arrive in any order
+        staged_store.merge_latest(warehouse, raw.filter(share == part), "ad_events", keep_newer_stored=True)
+    assert same(staged_store.read_staged(warehouse, "ad_events"), staging.stage(raw, "ad_events"))
+    # The second merge finds dates of one file each, so their rows stay unless a new version came.
+    new = raw.filter(share == 1).count()
+    assert (shuffled[1] < 1.5 * new) == ("MOST_COMPARED" not in limits)
+    folders = glob.glob(f"{scratch}/staging/stg_ad_events__*/{PART}=*")
+    assert max(len(glob.glob(f"{folder}/*.parquet")) for folder in folders) <= 4
+
+
 def test_stored_files_are_packed(spark, scratch):
     warehouse = Warehouse(spark, scratch, prefix=f"z{uuid.uuid4().hex[:8]}_")
     raw = spark.createDataFrame(_moved_event_history()["ad_events"], raw_schema("ad_events"))
