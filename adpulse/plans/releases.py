@@ -58,8 +58,9 @@ def publish_release(warehouse: Warehouse, marts: dict[str, DataFrame], kept: int
     """
     release = f"{time.time_ns():016x}"
     for mart, rows in marts.items():
+        # All rows go to one partition, so tasks write them where they are and in their order.
         warehouse.replace_partitions(rows.withColumn(RELEASE, F.lit(release)), MARTS[mart], _rows_of(mart),
-                                     partition_by=[RELEASE])
+                                     partition_by=[RELEASE], gather=False)
     shown = [release, *releases(warehouse)][:kept]
     _switch(warehouse, shown)
     # These views only change when a mart is new.

@@ -64,6 +64,15 @@ def test_releases_are_withdrawn_in_turn_and_only_some_are_kept(spark, warehouse)
         releases.withdraw_release(warehouse)
 
 
+def test_marts_are_written_by_the_tasks_that_made_them(spark, warehouse):
+    """Rows are not shuffled once more, so a sorted mart keeps its order from file to file."""
+    for _ in range(2):  # the first release also creates the tables
+        releases.publish_release(warehouse, {"time_series": spark.range(0, 40, 1, 4)})
+        files = (warehouse.read(releases.MARTS["time_series"], "time_series").groupBy(F.input_file_name())
+                 .agg(F.min("id"), F.max("id"), F.count("id")).collect())
+        assert sorted(tuple(row)[1:] for row in files) == [(0, 9, 10), (10, 19, 10), (20, 29, 10), (30, 39, 10)]
+
+
 def test_the_scheduled_job_releases_the_marts_of_each_load(spark, warehouse, scratch):
     """Two loads that land one after the other; the second changes what the first published."""
     landing = f"{scratch}/landing"
